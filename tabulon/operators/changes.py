@@ -25,33 +25,12 @@ def winning_changes(changes: DataFrame, key: str, value_cols: Sequence[str],
                       F.col("_w.s").alias(seq_col), *[F.col(f"_w.{c}").alias(c) for c in value_cols])
 
 
-def apply_changes(current: DataFrame, changes: DataFrame, key: str, change_key: str,
-                  value_cols: Sequence[str], **names) -> DataFrame:
-    """The table after the changes: rows without changes unchanged, rows whose winner is a
-    delete removed, and for an insert or update winner the row ``key = change_key`` with the
-    change's values, NULLs included, whether or not the key existed."""
-    won = winning_changes(changes, change_key, value_cols, **names)
-    op = names.get("op_col", "op")
-    untouched = current.join(won.select(F.col(change_key).alias(key)), key, "left_anti")
-    upserts = won.where(F.col(op) != "D").select(F.col(change_key).cast("bigint").alias(key),
-                                                 *value_cols)
-    return untouched.select(key, *value_cols).unionByName(upserts)
-
-
-def summary_delta(current: DataFrame, changes: DataFrame, key: str, change_key: str,
-                  value_cols: Sequence[str], cell_keys: Sequence[str], value: str,
-                  **names) -> DataFrame:
-    """Change of a per-cell (row_count, salary_count, salary_sum) summary caused by the changes.
-
-    A changed key leaves the cell of its current row (if any) and enters the cell of its winning
-    row (unless the winner deletes it). Only rows of changed keys are read from ``current``.
-    """
-    won = winning_changes(changes, change_key, value_cols, **names)
-    op = names.get("op_col", "op")
-    changed = won.select(F.col(change_key).alias(key))
-    before = current.join(changed, key, "left_semi").select(*cell_keys, value, F.lit(-1).alias("_sign"))
-    after = won.where(F.col(op) != "D").select(*cell_keys, value, F.lit(1).alias("_sign"))
-    moves = before.unionByName(after)
+def summary_moves(leaving: DataFrame, entering: DataFrame, cell_keys: Sequence[str],
+                  value: str) -> DataFrame:
+    """Change of a per-cell (row_count, salary_count, salary_sum) summary when the ``leaving``
+    rows are removed from the table and the ``entering`` rows added."""
+    moves = leaving.select(*cell_keys, value, F.lit(-1).alias("_sign")).unionByName(
+        entering.select(*cell_keys, value, F.lit(1).alias("_sign")))
     v = F.col(value)
     return moves.groupBy(*cell_keys).agg(
         F.sum("_sign").cast("bigint").alias("row_count"),

@@ -4,8 +4,12 @@ import os
 
 import pytest
 
+from tabulon.plans import changes as c
+from tabulon.plans import feeds as f
+from tabulon.plans import ingest as i
 from tabulon.plans import orders as o
 from tabulon.plans import people as p
+from tabulon.plans import quality as q
 
 from .compare import check, duck
 
@@ -40,6 +44,22 @@ CASES = [
     (o.revenue_by_category_normalized, o.REVENUE_BY_CATEGORY_NORMALIZED_SQL, False),
     (o.customer_spending_normalized, o.CUSTOMER_SPENDING_NORMALIZED_SQL, False),
     (o.revenue_reconciliation, o.REVENUE_RECONCILIATION_SQL, False),
+    (q.salary_band_violations, q.SALARY_BAND_VIOLATIONS_SQL, False),
+    (q.price_range_violations, q.PRICE_RANGE_VIOLATIONS_SQL, False),
+    (q.primary_key_violations, q.PRIMARY_KEY_VIOLATIONS_SQL, False),
+    (q.orders_dedupe, q.ORDERS_DEDUPE_SQL, False),
+    (q.people_duplicates, q.PEOPLE_DUPLICATES_SQL, False),
+    (f.feed_redeliveries, f.FEED_REDELIVERIES_SQL, False),
+    (f.arrival_lag_by_day, f.ARRIVAL_LAG_BY_DAY_SQL, False),
+    (f.serial_id, f.SERIAL_ID_SQL, False),
+    (c.precomputed_summary, p.PRECOMPUTED_SUMMARY_SQL, False),
+    (c.people_snapshot_merge, c.PEOPLE_SNAPSHOT_MERGE_SQL, False),
+    (c.orders_snapshot_merge, c.ORDERS_SNAPSHOT_MERGE_SQL, False),
+    (c.summary_incremental_refresh, c.SUMMARY_INCREMENTAL_REFRESH_SQL, False),
+    (i.people_feed_quarantine, i.PEOPLE_FEED_QUARANTINE_SQL, False),
+    (i.orders_feed_quarantine, i.ORDERS_FEED_QUARANTINE_SQL, False),
+    (i.people_csv_export, i.PEOPLE_CSV_EXPORT_SQL, False),
+    (i.orders_csv_export, i.ORDERS_CSV_EXPORT_SQL, False),
 ]
 
 
