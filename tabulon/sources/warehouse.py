@@ -53,7 +53,13 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str,
 
 
 def drop_and_create_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Drops table ``name`` if present and creates it, managed, from ``df``."""
+    """Replaces managed table ``name`` by a new one holding ``df``.
+
+    The rows are written to a staging table first; only when that write has succeeded is the old
+    table dropped and the staging table renamed, so a failed write leaves the old table intact.
+    """
+    staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+    df.write.format("parquet").saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    df.write.format("parquet").saveAsTable(name)
+    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
     return spark.table(name)
