@@ -257,3 +257,18 @@ SELECT *, by_category = by_customer AND by_customer = by_country AND by_country
           AS balanced
 FROM s
 """
+
+
+def customer_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer name (NULL one group): order lines, first and last order date and the
+    number of distinct order days; dates are taken as stored, NULL dates ignored."""
+    return orders(spark, root).groupBy("customer_name").agg(
+        F.count(F.lit(1)).alias("order_rows"), F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"), F.countDistinct("order_date").alias("order_days"))
+
+
+CUSTOMER_ACTIVITY_SPAN_SQL = """
+SELECT customer_name, COUNT(*) AS order_rows, MIN(order_date) AS first_order,
+       MAX(order_date) AS last_order, COUNT(DISTINCT order_date) AS order_days
+FROM orders_big GROUP BY customer_name
+"""

@@ -213,3 +213,30 @@ SELECT country, department, COUNT(*) AS row_count, COUNT(salary) AS salary_count
        CAST(SUM(salary) AS BIGINT) AS salary_sum
 FROM people_big GROUP BY country, department
 """
+
+
+def folded_gender(col: F.Column) -> F.Column:
+    """'female' or 'male' for the usual spellings (any case, surrounding spaces, F/M), 'other'
+    for any other text, NULL for NULL."""
+    g = F.lower(F.trim(col))
+    return (F.when(g.isin("female", "f"), F.lit("female"))
+             .when(g.isin("male", "m"), F.lit("male"))
+             .when(col.isNotNull(), F.lit("other")))
+
+
+def salary_gap_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and folded gender: head count, salary count and mean salary."""
+    df = people(spark, root).withColumn("gender_key", folded_gender(F.col("gender")))
+    return df.groupBy("department", "gender_key").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("salary").alias("salary_count"),
+        F.avg("salary").alias("avg_salary"))
+
+
+SALARY_GAP_BY_GENDER_SQL = """
+SELECT department,
+       CASE WHEN lower(trim(gender)) IN ('female', 'f') THEN 'female'
+            WHEN lower(trim(gender)) IN ('male', 'm') THEN 'male'
+            WHEN gender IS NOT NULL THEN 'other' END AS gender_key,
+       COUNT(*) AS row_count, COUNT(salary) AS salary_count, AVG(salary) AS avg_salary
+FROM people_big GROUP BY 1, 2
+"""

@@ -133,5 +133,6 @@ def test_workloads_report_every_step(spark, data_dir):
     ppl = {r.step: r for r in workloads.people_workload(spark, root).collect()}
     assert list(ppl) == [s for s, _ in workloads.people_steps()]
     assert ppl["country_pairs_join"].first_row == ppl["country_pairs_fast"].first_row
+    assert ppl["top_countries_by_avg_sql"].first_row == ppl["top_countries_by_avg"].first_row
     ords = {r.step: r for r in workloads.orders_workload(spark, root).collect()}
     assert ords["top_categories_by_quantity"].result_rows == 3
