@@ -1,6 +1,7 @@
 """Daily revenue from the live order feed, each day closed once its lines stop arriving.
 
-The event time of a line is its order date. A line dated after the day it was received cannot
+The event time of a line is midnight UTC of its order date, and days are UTC days whatever
+the session time zone. A line dated after the day it was received cannot
 belong to a real order day (placeholder dates) and is left out. With a watermark of the allowed
 lateness, a day is emitted once, final, when no line dated that day can still be accepted; a
 line arriving after its day closed is dropped as late. Repeated deliveries are removed with
@@ -24,12 +25,12 @@ def daily_revenue(lines: DataFrame, lateness: str) -> DataFrame:
     good = good_lines(lines, ORDERS_FIELDS, ORDERS_GOOD_COLUMNS)
     dated = good.where(F.col("order_date").isNotNull()
                        & (F.col("order_date") <= utc_date(F.col("received_at")))) \
-        .withColumn("event_time", F.to_timestamp(F.col("order_date")))
+        .withColumn("event_time", F.timestamp_seconds(F.unix_date(F.col("order_date")).cast("bigint") * 86400))
     once = dated.withWatermark("event_time", lateness) \
         .dropDuplicates(["file_name", "line_no", "event_time"])
     days = once.groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("order_rows"), revenue_sum().alias("total_revenue"))
-    return days.select(F.to_date(F.col("window.start")).alias("order_day"), "order_rows",
+    return days.select(utc_date(F.col("window.start")).alias("order_day"), "order_rows",
                        "total_revenue")
 
 

@@ -136,3 +136,22 @@ def test_workloads_report_every_step(spark, data_dir):
     assert ppl["top_countries_by_avg_sql"].first_row == ppl["top_countries_by_avg"].first_row
     ords = {r.step: r for r in workloads.orders_workload(spark, root).collect()}
     assert ords["top_categories_by_quantity"].result_rows == 3
+
+
+def test_day_windows_close_days_by_lateness(spark, tmp_path):
+    from tabulon.streaming.windows import stream_daily_revenue
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "file_name,line_no,received_at,customer_name,product_category,quantity,price_per_unit,order_date,country\n"
+    # Made-up order lines: two days, a redelivered line, a placeholder future date, a bad price.
+    lines = ["f1,2,2024-03-01T10:00:00.000000Z,A,Books,2,1.50,2024-03-01,Peru",
+             "f1,2,2024-03-01T10:00:00.000000Z,A,Books,2,1.50,2024-03-01,Peru",
+             "f1,3,2024-03-01T11:00:00.000000Z,B,Books,1,2.00,2024-03-01,Peru",
+             "f1,4,2024-03-02T09:00:00.000000Z,C,Toys,1,5.00,2099-12-31,Peru",
+             "f1,5,2024-03-02T09:00:00.000000Z,C,Toys,1,free,2024-03-02,Peru",
+             "f1,6,2024-03-10T09:00:00.000000Z,D,Toys,3,1.00,2024-03-10,Peru"]
+    (landing / "f1.csv").write_text(header + "\n".join(lines) + "\n", encoding="utf-8")
+    out = stream_daily_revenue(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ck"),
+                               lateness="2 days")
+    got = sorted((r.order_day.isoformat(), r.order_rows, str(r.total_revenue)) for r in out.collect())
+    assert got == [("2024-03-01", 2, "5.00")]
