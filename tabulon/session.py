@@ -54,7 +54,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work folder, for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
-
-def fresh_name(prefix: str) -> str:
-    """A new table name that no earlier run used."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
