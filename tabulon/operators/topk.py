@@ -25,3 +25,17 @@ def top_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     w = Window.partitionBy(*groups).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
               .where(F.col(rank_col) <= k))
+
+
+def top_rows_by_key(df: DataFrame, order: Sequence[Column], k: int, key: str,
+                    order_cols: Sequence[str]) -> DataFrame:
+    """The first k whole rows of ``df`` in ``order``, read in two passes.
+
+    The first pass ranks only ``key`` and the ``order_cols`` (a narrow scan) and brings the k
+    winning keys to the driver; the second reads the rows with those keys, a filter that
+    reaches the Parquet scan and skips row groups whose key range holds none of them. ``key``
+    must be unique and ``order`` must end with it.
+    """
+    winners = [r[0] for r in df.select(key, *[c for c in order_cols if c != key])
+               .orderBy(*order).limit(k).select(key).collect()]
+    return df.where(F.col(key).isin(winners)).orderBy(*order).limit(k)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import revenue_sum
 from ..functions.text import fold_key, fold_name
-from ..operators.topk import top_per_group, top_rows
+from ..operators.topk import top_per_group, top_rows, top_rows_by_key
 from ..sources.tables import orders
 from .people import count_rows
 
@@ -29,7 +29,7 @@ ORDERS_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM orders_big"
 
 def orders_preview(spark: SparkSession, root: str) -> DataFrame:
     """The ten order rows with the smallest id, all columns."""
-    return top_rows(orders(spark, root), [F.col("id").asc()], 10)
+    return top_rows_by_key(orders(spark, root), [F.col("id").asc()], 10, "id", ["id"])
 
 
 ORDERS_PREVIEW_SQL = "SELECT * FROM orders_big ORDER BY id LIMIT 10"
@@ -37,8 +37,9 @@ ORDERS_PREVIEW_SQL = "SELECT * FROM orders_big ORDER BY id LIMIT 10"
 
 def priciest_item(spark: SparkSession, root: str) -> DataFrame:
     """The order row with the highest unit price; NULL prices lowest, ties to the smaller id."""
-    return top_rows(orders(spark, root),
-                    [F.col("price_per_unit").desc_nulls_last(), F.col("id").asc()], 1)
+    return top_rows_by_key(orders(spark, root),
+                           [F.col("price_per_unit").desc_nulls_last(), F.col("id").asc()], 1, "id",
+                           ["price_per_unit"])
 
 
 PRICIEST_ITEM_SQL = """

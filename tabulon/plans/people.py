@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.rounding import mean_rounded
 from ..operators.grouping import cell_summary, mean_of_means, value_stats
 from ..operators.pairs import pair_count, pair_count_by_join, pairs_per_key
-from ..operators.topk import top_per_group, top_rows
+from ..operators.topk import top_per_group, top_rows, top_rows_by_key
 from ..sources.tables import people
 
 
@@ -31,7 +31,7 @@ PEOPLE_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM people_big"
 
 def people_preview(spark: SparkSession, root: str) -> DataFrame:
     """The ten staff rows with the smallest id, all columns."""
-    return top_rows(people(spark, root), [F.col("id").asc()], 10)
+    return top_rows_by_key(people(spark, root), [F.col("id").asc()], 10, "id", ["id"])
 
 
 PEOPLE_PREVIEW_SQL = "SELECT * FROM people_big ORDER BY id LIMIT 10"
@@ -139,7 +139,8 @@ ORDER BY avg_salary DESC NULLS LAST, country ASC NULLS LAST LIMIT 10
 
 def top_salaries(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-paid staff rows; NULL salaries last, equal salaries by smaller id."""
-    return top_rows(people(spark, root), [F.col("salary").desc_nulls_last(), F.col("id").asc()], 10)
+    return top_rows_by_key(people(spark, root), [F.col("salary").desc_nulls_last(), F.col("id").asc()],
+                           10, "id", ["salary"])
 
 
 TOP_SALARIES_SQL = """

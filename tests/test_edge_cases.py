@@ -155,3 +155,12 @@ def test_day_windows_close_days_by_lateness(spark, tmp_path):
                                lateness="2 days")
     got = sorted((r.order_day.isoformat(), r.order_rows, str(r.total_revenue)) for r in out.collect())
     assert got == [("2024-03-01", 2, "5.00")]
+
+
+def test_top_rows_by_key_matches_single_pass(spark):
+    from tabulon.operators.topk import top_rows_by_key
+    df = spark.createDataFrame([(i, (i * 7) % 11 if i % 5 else None) for i in range(1, 60)],
+                               "id long, salary int").repartition(4)
+    order = [F.col("salary").desc_nulls_last(), F.col("id").asc()]
+    for k in (0, 1, 7, 100):
+        assert top_rows_by_key(df, order, k, "id", ["salary"]).collect() == top_rows(df, order, k).collect()

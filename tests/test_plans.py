@@ -1,6 +1,7 @@
 """Physical plan checks: what Spark is asked to run, not only what it returns."""
 
 import os
+import re
 
 import pytest
 
@@ -72,3 +73,9 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "ReadSchema: struct<product_category:string,quantity:int>" in plan
     plan = plan_of(orders.revenue_by_category(spark, root))
     assert "ReadSchema: struct<product_category:string,quantity:int,price_per_unit:decimal(10,2)>" in plan
+
+
+@pytest.mark.parametrize("job", [people.top_salaries, orders.priciest_item, orders.orders_preview])
+def test_whole_row_top_k_fetches_rows_by_pushed_key_filter(spark, root, job):
+    plan = plan_of(job(spark, root))
+    assert re.search(r"PushedFilters: \[[^\]]*(In\(id|EqualTo\(id)", plan), plan
