@@ -1,10 +1,11 @@
 """Keeping warehouse tables current from the change feeds.
 
-The staff and order snapshots, and the per (country, department) salary summary, are catalog
-tables replaced as a whole after each refresh. Each snapshot row keeps the version of the
-change that made it, so a refresh is idempotent and a late, older change never overwrites a
-newer one. The summary is refreshed from the rows the accepted changes remove and add, without
-re-reading the whole staff table.
+The staff and order snapshots are stored as a base table and a small delta table
+(``Snapshot``); a refresh rewrites only the delta, and the base only when the delta has grown.
+Each snapshot row keeps the version of the change that made it, so a refresh is idempotent and
+a late, older change never overwrites a newer one. The per (country, department) salary summary
+is refreshed from the rows the accepted changes remove and add, without re-reading the whole
+staff table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.changes import add_summary_delta, summary_moves
-from ..operators.snapshots import advance, as_state, visible
+from ..operators.snapshots import advance, as_state, empty_like, merged, next_delta, visible
 from ..schemas import ORDERS_VALUE_COLUMNS, PEOPLE_VALUE_COLUMNS
 from ..session import work_dir
 from ..sources.tables import orders, people, read_table
@@ -29,14 +30,62 @@ def table_name_for(prefix: str, source: str) -> str:
     return f"{prefix}_{hashlib.sha1(source.encode()).hexdigest()[:10]}"
 
 
+class Snapshot:
+    """A keyed warehouse table stored as a base table and a delta table.
+
+    ``open`` returns the current state, creating the base from ``source`` on first use;
+    ``commit`` writes the delta after accepted changes, and folds it into a new base once it
+    holds more than ``compact_share`` of the base's rows. Every write goes to a new folder and
+    the catalog entry moves after it, so readers see whole versions.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str, value_cols, key: str = "id",
+                 compact_share: float = 0.1):
+        self.spark, self.name, self.root = spark, name, root
+        self.value_cols, self.key, self.compact_share = value_cols, key, compact_share
+        self.delta_name = f"{name}__delta"
+
+    def open(self, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(base, delta) as stored, created from ``source`` when missing."""
+        if not table_exists(self.spark, self.name):
+            state = as_state(source, self.value_cols, self.key)
+            point_table(self.spark, self.name, write_version(state, f"{self.root}/{self.name}"))
+        if not table_exists(self.spark, self.delta_name):
+            empty = empty_like(self.spark.table(self.name))
+            point_table(self.spark, self.delta_name, write_version(empty, f"{self.root}/{self.delta_name}"))
+        return self.spark.table(self.name), self.spark.table(self.delta_name)
+
+    def state(self, source: DataFrame) -> DataFrame:
+        base, delta = self.open(source)
+        return merged(base, delta, self.key)
+
+    def commit(self, delta: DataFrame, accepted: DataFrame) -> None:
+        new_delta = write_version(next_delta(delta, accepted, self.key), f"{self.root}/{self.delta_name}")
+        delta_rows = self.spark.read.parquet(new_delta).count()
+        base_rows = self.spark.table(self.name).count()
+        if delta_rows > self.compact_share * max(base_rows, 1):
+            folded = merged(self.spark.table(self.name), self.spark.read.parquet(new_delta), self.key)
+            new_base = write_version(folded, f"{self.root}/{self.name}")
+            empty = write_version(empty_like(self.spark.table(self.name)), f"{self.root}/{self.delta_name}")
+            point_table(self.spark, self.name, new_base)
+            point_table(self.spark, self.delta_name, empty)
+        else:
+            point_table(self.spark, self.delta_name, new_delta)
+
+    def visible(self) -> DataFrame:
+        return visible(merged(self.spark.table(self.name), self.spark.table(self.delta_name), self.key),
+                       self.value_cols, self.key)
+
+
 def merge_changes(spark: SparkSession, source: DataFrame, changes: DataFrame, table: str,
                   root: str, value_cols, change_key: str) -> DataFrame:
-    """Applies ``changes`` to the snapshot table ``table`` (stored under ``root``) and returns
-    its visible rows. A missing table is first created from ``source``."""
-    state = spark.table(table) if table_exists(spark, table) else as_state(source, value_cols)
-    new_state, _, _ = advance(state, changes, value_cols, change_key)
-    point_table(spark, table, write_version(new_state, root))
-    return visible(spark.table(table), value_cols)
+    """Applies ``changes`` to the snapshot ``table`` (stored under ``root``) and returns its
+    visible rows. A missing table is first created from ``source``."""
+    snap = Snapshot(spark, table, root, value_cols)
+    base, delta = snap.open(source)
+    step = advance(merged(base, delta), changes, value_cols, change_key)
+    snap.commit(delta, step.accepted)
+    return snap.visible()
 
 
 def people_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -58,18 +107,18 @@ def refresh_summary(spark: SparkSession, source: DataFrame, changes: DataFrame,
     """Applies staff ``changes`` to the salary summary ``summary_table`` and to the staff
     snapshot ``state_table`` it describes, and returns the summary.
 
-    Missing tables are first created from ``source``. Both new versions are written before
-    either table is switched to them.
+    Missing tables are first created from ``source``. The summary changes only by the rows the
+    accepted changes remove and add; the new summary is written before the snapshot's delta
+    moves, and the summary moves last.
     """
-    if table_exists(spark, state_table) and table_exists(spark, summary_table):
-        state, summary = spark.table(state_table), spark.table(summary_table)
-    else:
-        state, summary = as_state(source, PEOPLE_VALUE_COLUMNS), staff_summary(source)
-    new_state, leaving, entering = advance(state, changes, PEOPLE_VALUE_COLUMNS, "person_id")
-    new_summary = add_summary_delta(summary, summary_moves(leaving, entering, CELL, "salary"), CELL)
+    snap = Snapshot(spark, state_table, root, PEOPLE_VALUE_COLUMNS)
+    fresh = not table_exists(spark, summary_table)
+    base, delta = snap.open(source)
+    summary = staff_summary(source) if fresh else spark.table(summary_table)
+    step = advance(merged(base, delta), changes, PEOPLE_VALUE_COLUMNS, "person_id")
+    new_summary = add_summary_delta(summary, summary_moves(step.leaving, step.entering, CELL, "salary"), CELL)
     summary_dir = write_version(new_summary, f"{root}/{summary_table}")
-    state_dir = write_version(new_state, f"{root}/{state_table}")
-    point_table(spark, state_table, state_dir)
+    snap.commit(delta, step.accepted)
     return point_table(spark, summary_table, summary_dir)
 
 

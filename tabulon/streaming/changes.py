@@ -1,9 +1,9 @@
 """Applying a change feed continuously to a warehouse snapshot table.
 
-Each micro-batch of changes advances the versioned snapshot state (see
-``operators.snapshots``) and replaces the table as a whole. A change older than what a row
-already holds is ignored, so late changes never overwrite newer ones, and a batch replayed
-after a failure leaves the table as it was.
+Each micro-batch of changes advances the versioned snapshot (see ``operators.snapshots``):
+only its delta table is rewritten, and the base when the delta has grown. A change older than
+what a row already holds is ignored, so late changes never overwrite newer ones, and a batch
+replayed after a failure leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators.snapshots import advance, as_state, visible
-from ..sources.warehouse import point_table, table_exists, write_version
+from ..operators.snapshots import advance, merged
+from ..plans.changes import Snapshot
 from .files import finish, parquet_stream, trigger_kwargs
 
 
@@ -21,17 +21,18 @@ def stream_changes_into_table(spark: SparkSession, source: DataFrame, landing: s
                               table: str, root: str, checkpoint: str,
                               files_per_batch: int | None = None,
                               processing_time: str | None = None, wait: bool = True) -> DataFrame:
-    """Keeps snapshot table ``table`` current with change files landing in ``landing``; a
-    missing table starts from ``source``. Returns the visible rows."""
-    if not table_exists(spark, table):
-        point_table(spark, table, write_version(as_state(source, value_cols), root))
+    """Keeps snapshot ``table`` current with change files landing in ``landing``; a missing
+    table starts from ``source``. Returns the visible rows."""
+    snap = Snapshot(spark, table, root, value_cols)
+    snap.open(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_state, _, _ = advance(spark.table(table), batch, value_cols, change_key)
-        point_table(spark, table, write_version(new_state, root))
+        base, delta = snap.open(source)
+        step = advance(merged(base, delta), batch, value_cols, change_key)
+        snap.commit(delta, step.accepted)
 
     q = (parquet_stream(spark, landing, change_schema, files_per_batch).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(**trigger_kwargs(processing_time)).start())
     finish([q], wait)
-    return visible(spark.table(table), value_cols)
+    return snap.visible()

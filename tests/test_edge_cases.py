@@ -113,15 +113,17 @@ def test_snapshot_advance_is_idempotent_and_refuses_older_changes(spark):
     base = spark.createDataFrame([(1, "x"), (2, "y")], "id long, name string")
     later = T0 + datetime.timedelta(days=1)
     ch = _changes(spark, [(10, 1, "D", later, None), (11, 3, "I", T0, "new"), (12, 2, "U", T0, None)])
-    state, leaving, entering = advance(as_state(base, ["name"]), ch, ["name"], "person_id")
+    state, accepted, leaving, entering = advance(as_state(base, ["name"]), ch, ["name"], "person_id")
     state = state.cache()
+    assert accepted.count() == 3
     assert sorted(tuple(r) for r in visible(state, ["name"]).collect()) == [(2, None), (3, "new")]
     assert sorted(tuple(r) for r in leaving.collect()) == [(1, "x"), (2, "y")]
-    again, leaving2, entering2 = advance(state, ch, ["name"], "person_id")
+    again, accepted2, leaving2, entering2 = advance(state, ch, ["name"], "person_id")
+    assert accepted2.count() == 0
     assert sorted(map(tuple, visible(again, ["name"]).collect())) == [(2, None), (3, "new")]
     assert leaving2.count() == 0 and entering2.count() == 0
     older = _changes(spark, [(13, 1, "U", T0, "back")])
-    after, _, _ = advance(state, older, ["name"], "person_id")
+    after = advance(state, older, ["name"], "person_id").state
     assert sorted(map(tuple, visible(after, ["name"]).collect())) == [(2, None), (3, "new")]
 
 

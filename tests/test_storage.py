@@ -162,3 +162,35 @@ def test_warehouse_snapshot_equals_source(spark):
     name = f"wh_{uuid.uuid4().hex[:8]}"
     snap = storage.warehouse_snapshot(spark, conn, "SRC", "id", name, fresh_dir(spark, "wh"), slices=4)
     assert sorted(snap.collect()) == sorted(df.collect())
+
+
+def test_snapshot_delta_folds_into_base_and_reruns_change_nothing(spark):
+    import datetime
+
+    from tabulon.operators.snapshots import advance, merged
+    from tabulon.plans.changes import Snapshot
+    source = spark.createDataFrame([(i, f"n{i}") for i in range(1, 101)], "id long, name string")
+    name = f"snap_{uuid.uuid4().hex[:8]}"
+    snap = Snapshot(spark, name, fresh_dir(spark, "snapshot"), ["name"], compact_share=0.05)
+    t0 = datetime.datetime(2025, 1, 1)
+
+    def changes(rows):
+        return spark.createDataFrame(rows, "change_id long, person_id long, op string, "
+                                           "changed_at timestamp, name string")
+
+    def apply(ch):
+        base, delta = snap.open(source)
+        step = advance(merged(base, delta), ch, ["name"], "person_id")
+        snap.commit(delta, step.accepted)
+
+    apply(changes([(1, 5, "U", t0, "five"), (2, 200, "I", t0, "new")]))
+    assert spark.table(f"{name}__delta").count() == 2
+    assert spark.table(name).count() == 100
+    apply(changes([(3, 7, "D", t0, None), (4, 8, "U", t0, "eight"), (5, 9, "U", t0, "nine"),
+                   (6, 10, "U", t0, "ten")]))
+    assert spark.table(f"{name}__delta").count() == 0
+    want = {i: f"n{i}" for i in range(1, 101)} | {5: "five", 200: "new", 8: "eight", 9: "nine", 10: "ten"}
+    del want[7]
+    assert dict(map(tuple, snap.visible().collect())) == want
+    apply(changes([(1, 5, "U", t0, "five"), (4, 8, "U", t0 - datetime.timedelta(days=1), "older")]))
+    assert dict(map(tuple, snap.visible().collect())) == want
