@@ -95,6 +95,7 @@ def test_copies_keep_first_and_list_ids(spark):
 
 
 def _changes(spark, rows):
+    """A change feed of made-up rows."""
     return spark.createDataFrame(rows, "change_id long, person_id long, op string, changed_at timestamp, "
                                        "name string")
 

@@ -14,6 +14,7 @@ from tabulon.sources import jdbc
 from tabulon.sources.csv import csv_round_trip, read_csv
 from tabulon.sources.warehouse import replace_table
 
+# Made-up staff rows with odd text: accents, quotes, commas, a line break, NULLs, spaces.
 ODD_PEOPLE = [
     (1, "Zoë", "O'Brien-Ångström", "Female", "R&D, Labs", 70000, "  Peru"),
     (2, 'Ann "AJ"', "", None, "HR", None, "Kenya "),
