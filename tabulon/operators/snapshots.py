@@ -8,7 +8,8 @@ it is, and a later re-insert of a deleted key with an older change is refused.
 Stored, a snapshot is a base table plus a small delta table of the rows accepted since the
 base was written (merge on read). The state a reader sees is the base without the delta's
 keys, plus the delta. Applying changes rewrites only the delta; the base is rewritten only when
-the delta is folded into it.
+the delta is folded into it. Both are stored in hash buckets of the key, so the current rows of
+the changed keys are read from the buckets those keys fall in only.
 """
 
 from __future__ import annotations
@@ -24,9 +25,15 @@ from .changes import winning_changes
 VERSION_TIME = "_changed_at"
 VERSION_SEQ = "_change_id"
 DELETED = "_deleted"
+BUCKET = "_bucket"
 STATE_COLUMNS = [VERSION_TIME, VERSION_SEQ, DELETED]
 
 
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The hash bucket of a key, 0..buckets-1."""
+    return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(buckets)).cast("int")
+
+
 def as_state(table: DataFrame, value_cols: Sequence[str], key: str = "id") -> DataFrame:
     """A plain table as snapshot state: every row unversioned and not deleted."""
     return table.select(key, *value_cols, F.lit(None).cast("timestamp").alias(VERSION_TIME),

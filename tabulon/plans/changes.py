@@ -1,7 +1,8 @@
 """Keeping warehouse tables current from the change feeds.
 
-The staff and order snapshots are stored as a base table and a small delta table
-(``Snapshot``); a refresh rewrites only the delta, and the base only when the delta has grown.
+The staff and order snapshots are stored as a base table and a small delta table, both in hash
+buckets of the key (``Snapshot``); a refresh reads only the buckets its changes touch and
+rewrites only the delta, and the base only when the delta has grown.
 Each snapshot row keeps the version of the change that made it, so a refresh is idempotent and
 a late, older change never overwrites a newer one. The per (country, department) salary summary
 is refreshed from the rows the accepted changes remove and add, without re-reading the whole
@@ -13,9 +14,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.changes import add_summary_delta, summary_moves
-from ..operators.snapshots import advance, as_state, empty_like, merged, next_delta, visible
+from ..operators.snapshots import (BUCKET, Advance, advance, as_state, bucket_of, empty_like, merged,
+                                   next_delta, visible)
 from ..schemas import ORDERS_VALUE_COLUMNS, PEOPLE_VALUE_COLUMNS
 from ..session import work_dir
 from ..sources.tables import orders, people, read_table
@@ -31,60 +34,78 @@ def table_name_for(prefix: str, source: str) -> str:
 
 
 class Snapshot:
-    """A keyed warehouse table stored as a base table and a delta table.
-
-    ``open`` returns the current state, creating the base from ``source`` on first use;
-    ``commit`` writes the delta after accepted changes, and folds it into a new base once it
-    holds more than ``compact_share`` of the base's rows. Every write goes to a new folder and
-    the catalog entry moves after it, so readers see whole versions.
+    """A keyed warehouse table stored as a base and a delta, both in hash buckets of the key.
+
+    ``open`` creates the base from ``source`` on first use; ``lookup_state`` is the state of
+    the buckets that given changes touch (at most ``buckets`` bucket numbers are collected);
+    ``commit`` writes the delta after accepted changes and folds it into a new base once it
+    holds more than ``compact_share`` of the base's rows. Every version goes to a new folder and
+    a view named after the table is moved to it in one metadata operation, so readers see
+    whole versions.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, value_cols, key: str = "id",
-                 compact_share: float = 0.1):
+                 buckets: int = 64, compact_share: float = 0.1):
         self.spark, self.name, self.root = spark, name, root
-        self.value_cols, self.key, self.compact_share = value_cols, key, compact_share
+        self.value_cols, self.key, self.buckets, self.compact_share = value_cols, key, buckets, compact_share
         self.delta_name = f"{name}__delta"
 
+    def _publish(self, view: str, df: DataFrame, bucketed: bool) -> None:
+        """Writes a new version of ``view`` and moves the view to it. The base is stored in
+        one folder per bucket; the delta, small, in plain files with the bucket as a column. An
+        empty base is stored plainly too, as bucket folders of no rows would carry no schema."""
+        by = [BUCKET] if bucketed and not df.isEmpty() else None
+        if by:
+            # One task per bucket, so each bucket folder gets one file rather than one per task.
+            df = df.repartition(self.buckets, BUCKET)
+        folder = write_version(df, f"{self.root}/{view}", by)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{folder}`")
+
     def open(self, source: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(base, delta) as stored, created from ``source`` when missing."""
         if not table_exists(self.spark, self.name):
-            state = as_state(source, self.value_cols, self.key)
-            point_table(self.spark, self.name, write_version(state, f"{self.root}/{self.name}"))
+            state = as_state(source, self.value_cols, self.key) \
+                .withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
+            self._publish(self.name, state, bucketed=True)
         if not table_exists(self.spark, self.delta_name):
-            empty = empty_like(self.spark.table(self.name))
-            point_table(self.spark, self.delta_name, write_version(empty, f"{self.root}/{self.delta_name}"))
+            self._publish(self.delta_name, empty_like(self.spark.table(self.name)), bucketed=False)
         return self.spark.table(self.name), self.spark.table(self.delta_name)
 
-    def state(self, source: DataFrame) -> DataFrame:
-        base, delta = self.open(source)
-        return merged(base, delta, self.key)
+    def lookup_state(self, base: DataFrame, delta: DataFrame, changes: DataFrame,
+                     change_key: str) -> DataFrame:
+        """The merged state of the buckets holding any key of ``changes``, without the bucket."""
+        touched = [r[0] for r in changes.select(bucket_of(F.col(change_key), self.buckets).alias("b"))
+                   .distinct().collect()]
+        keep = F.col(BUCKET).isin(touched)
+        return merged(base.where(keep), delta.where(keep), self.key).drop(BUCKET)
 
     def commit(self, delta: DataFrame, accepted: DataFrame) -> None:
-        new_delta = write_version(next_delta(delta, accepted, self.key), f"{self.root}/{self.delta_name}")
-        delta_rows = self.spark.read.parquet(new_delta).count()
-        base_rows = self.spark.table(self.name).count()
-        if delta_rows > self.compact_share * max(base_rows, 1):
-            folded = merged(self.spark.table(self.name), self.spark.read.parquet(new_delta), self.key)
-            new_base = write_version(folded, f"{self.root}/{self.name}")
-            empty = write_version(empty_like(self.spark.table(self.name)), f"{self.root}/{self.delta_name}")
-            point_table(self.spark, self.name, new_base)
-            point_table(self.spark, self.delta_name, empty)
-        else:
-            point_table(self.spark, self.delta_name, new_delta)
+        accepted = accepted.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
+        self._publish(self.delta_name, next_delta(delta, accepted, self.key), bucketed=False)
+        new_delta = self.spark.table(self.delta_name)
+        if new_delta.count() > self.compact_share * max(self.spark.table(self.name).count(), 1):
+            self._publish(self.name, merged(self.spark.table(self.name), new_delta, self.key), bucketed=True)
+            self._publish(self.delta_name, empty_like(new_delta), bucketed=False)
 
     def visible(self) -> DataFrame:
         return visible(merged(self.spark.table(self.name), self.spark.table(self.delta_name), self.key),
                        self.value_cols, self.key)
 
+    def apply(self, source: DataFrame, changes: DataFrame, change_key: str) -> Advance:
+        """Applies ``changes``; returns the accepted, leaving and entering rows."""
+        base, delta = self.open(source)
+        step = advance(self.lookup_state(base, delta, changes, change_key), changes,
+                       self.value_cols, change_key, self.key)
+        self.commit(delta, step.accepted)
+        return step
+
 
 def merge_changes(spark: SparkSession, source: DataFrame, changes: DataFrame, table: str,
                   root: str, value_cols, change_key: str) -> DataFrame:
     """Applies ``changes`` to the snapshot ``table`` (stored under ``root``) and returns its
     visible rows. A missing table is first created from ``source``."""
     snap = Snapshot(spark, table, root, value_cols)
-    base, delta = snap.open(source)
-    step = advance(merged(base, delta), changes, value_cols, change_key)
-    snap.commit(delta, step.accepted)
+    snap.apply(source, changes, change_key)
     return snap.visible()
 
 
@@ -115,9 +136,10 @@ def refresh_summary(spark: SparkSession, source: DataFrame, changes: DataFrame,
     fresh = not table_exists(spark, summary_table)
     base, delta = snap.open(source)
     summary = staff_summary(source) if fresh else spark.table(summary_table)
-    step = advance(merged(base, delta), changes, PEOPLE_VALUE_COLUMNS, "person_id")
-    new_summary = add_summary_delta(summary, summary_moves(step.leaving, step.entering, CELL, "salary"), CELL)
-    summary_dir = write_version(new_summary, f"{root}/{summary_table}")
+    step = advance(snap.lookup_state(base, delta, changes, "person_id"), changes,
+                   PEOPLE_VALUE_COLUMNS, "person_id")
+    moves = summary_moves(step.leaving, step.entering, CELL, "salary")
+    summary_dir = write_version(add_summary_delta(summary, moves, CELL), f"{root}/{summary_table}")
     snap.commit(delta, step.accepted)
     return point_table(spark, summary_table, summary_dir)
 

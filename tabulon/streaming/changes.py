@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators.snapshots import advance, merged
 from ..plans.changes import Snapshot
 from .files import finish, parquet_stream, trigger_kwargs
 
@@ -27,9 +26,7 @@ def stream_changes_into_table(spark: SparkSession, source: DataFrame, landing: s
     snap.open(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base, delta = snap.open(source)
-        step = advance(merged(base, delta), batch, value_cols, change_key)
-        snap.commit(delta, step.accepted)
+        snap.apply(source, batch, change_key)
 
     q = (parquet_stream(spark, landing, change_schema, files_per_batch).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -1,6 +1,7 @@
 """CSV, numbering, partitioned folders, warehouse tables and JDBC, on small rows built here."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -168,11 +169,10 @@ def test_warehouse_snapshot_equals_source(spark):
 def test_snapshot_delta_folds_into_base_and_reruns_change_nothing(spark):
     import datetime
 
-    from tabulon.operators.snapshots import advance, merged
     from tabulon.plans.changes import Snapshot
     source = spark.createDataFrame([(i, f"n{i}") for i in range(1, 101)], "id long, name string")
     name = f"snap_{uuid.uuid4().hex[:8]}"
-    snap = Snapshot(spark, name, fresh_dir(spark, "snapshot"), ["name"], compact_share=0.05)
+    snap = Snapshot(spark, name, fresh_dir(spark, "snapshot"), ["name"], buckets=8, compact_share=0.05)
     t0 = datetime.datetime(2025, 1, 1)
 
     def changes(rows):
@@ -180,9 +180,7 @@ def test_snapshot_delta_folds_into_base_and_reruns_change_nothing(spark):
                                            "changed_at timestamp, name string")
 
     def apply(ch):
-        base, delta = snap.open(source)
-        step = advance(merged(base, delta), ch, ["name"], "person_id")
-        snap.commit(delta, step.accepted)
+        snap.apply(source, ch, "person_id")
 
     apply(changes([(1, 5, "U", t0, "five"), (2, 200, "I", t0, "new")]))
     assert spark.table(f"{name}__delta").count() == 2
@@ -195,3 +193,7 @@ def test_snapshot_delta_folds_into_base_and_reruns_change_nothing(spark):
     assert dict(map(tuple, snap.visible().collect())) == want
     apply(changes([(1, 5, "U", t0, "five"), (4, 8, "U", t0 - datetime.timedelta(days=1), "older")]))
     assert dict(map(tuple, snap.visible().collect())) == want
+    base, delta = snap.open(source)
+    one = changes([(9, 42, "U", t0, "x")])
+    plan = snap.lookup_state(base, delta, one, "person_id")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket", plan), plan
