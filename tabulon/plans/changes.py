@@ -189,3 +189,12 @@ SELECT country, department, COUNT(*) AS row_count, COUNT(salary) AS salary_count
        CAST(SUM(salary) AS BIGINT) AS salary_sum
 FROM merged GROUP BY country, department
 """
+
+
+# Jobs of this module that need only the folder of stored tables.
+JOBS = [
+    "people_snapshot_merge",
+    "orders_snapshot_merge",
+    "summary_incremental_refresh",
+    "precomputed_summary",
+]

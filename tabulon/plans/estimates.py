@@ -34,3 +34,13 @@ def approx_country_pairs(spark: SparkSession, root: str, fraction: float = 0.05)
 def sample_orders(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable Bernoulli sample of the order rows."""
     return bernoulli_sample(orders(spark, root), fraction, seed)
+
+
+# Jobs of this module that need only the folder of stored tables.
+JOBS = [
+    "approx_distinct_customers",
+    "approx_salary_quantiles",
+    "approx_top_customers",
+    "approx_country_pairs",
+    "sample_orders",
+]

@@ -77,3 +77,11 @@ SERIAL_ID_SQL = """
 SELECT ROW_NUMBER() OVER (ORDER BY file_name, line_no) AS id, file_name, line_no
 FROM people_feed
 """
+
+
+# Jobs of this module that need only the folder of stored tables.
+JOBS = [
+    "feed_redeliveries",
+    "arrival_lag_by_day",
+    "serial_id",
+]

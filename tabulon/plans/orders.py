@@ -273,3 +273,24 @@ SELECT customer_name, COUNT(*) AS order_rows, MIN(order_date) AS first_order,
        MAX(order_date) AS last_order, COUNT(DISTINCT order_date) AS order_days
 FROM orders_big GROUP BY customer_name
 """
+
+
+# Jobs of this module that need only the folder of stored tables.
+JOBS = [
+    "orders_count",
+    "orders_preview",
+    "priciest_item",
+    "priciest_item_per_category",
+    "top_categories_by_quantity",
+    "revenue_by_category",
+    "top_customers_by_spending",
+    "revenue_by_country",
+    "monthly_revenue_by_category",
+    "customer_spending",
+    "top_customers_per_country",
+    "customer_multi_country",
+    "revenue_by_category_normalized",
+    "customer_spending_normalized",
+    "revenue_reconciliation",
+    "customer_activity_span",
+]

@@ -241,3 +241,23 @@ SELECT department,
        COUNT(*) AS row_count, COUNT(salary) AS salary_count, AVG(salary) AS avg_salary
 FROM people_big GROUP BY 1, 2
 """
+
+
+# Jobs of this module that need only the folder of stored tables.
+JOBS = [
+    "people_count",
+    "people_preview",
+    "dept_avg_salary",
+    "dept_avg_salary_desc",
+    "dept_salary_sum",
+    "dept_salary_stats",
+    "country_avg_of_avgs",
+    "top_countries_by_avg",
+    "top_salaries",
+    "top_salaries_per_department",
+    "country_pairs_join",
+    "country_pairs_fast",
+    "pairs_by_country",
+    "pairs_by_country_department",
+    "salary_gap_by_gender",
+]

@@ -103,3 +103,13 @@ FROM people_big
 GROUP BY first_name, last_name, gender, department, salary, country
 HAVING COUNT(*) >= 2
 """
+
+
+# Jobs of this module that need only the folder of stored tables.
+JOBS = [
+    "salary_band_violations",
+    "price_range_violations",
+    "primary_key_violations",
+    "orders_dedupe",
+    "people_duplicates",
+]

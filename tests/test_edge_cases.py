@@ -190,3 +190,31 @@ def test_order_ingest_with_redelivery_horizon(spark, tmp_path):
                                    str(tmp_path / "ck"), redelivery_horizon="7 days")
     assert [(r.line_no, r.quantity) for r in good.collect()] == [(2, 2)]
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "quantity")]
+
+
+def test_band_and_range_checks_on_odd_values(spark):
+    from tabulon.plans.quality import price_range_violations_of, salary_band_violations_of
+    staff = spark.createDataFrame([
+        (1, "Data Platform", 155000), (2, "data science", 150000), (3, None, 59999),
+        (4, "Customer Success", 90001), (5, "Analytics", None), (6, "HR", 110000)],
+        "id long, department string, salary int")
+    got = sorted((r.id, r.band_low, r.band_high) for r in salary_band_violations_of(staff).collect())
+    assert got == [(1, 80000, 150000), (2, 60000, 110000), (3, 60000, 110000), (4, 50000, 90000)]
+    orders_df = spark.createDataFrame([
+        (1, "Books", Decimal("80.00")), (2, "Books", Decimal("80.01")), (3, None, Decimal("9.99")),
+        (4, "books", Decimal("600.00")), (5, "Toys", None), (6, "Grocery", Decimal("999999.99"))],
+        "id long, product_category string, price_per_unit decimal(10,2)")
+    got = sorted((r.id, str(r.range_low), str(r.range_high))
+                 for r in price_range_violations_of(orders_df).collect())
+    assert got == [(2, "5.00", "80.00"), (3, "10.00", "500.00"), (4, "10.00", "500.00"),
+                   (6, "2.00", "100.00")]
+
+
+def test_command_line_lists_and_runs_a_job(spark, data_dir, capsys):
+    import os
+
+    from tabulon.__main__ import main
+    from tabulon.jobs import batch_jobs
+    assert "revenue_by_category" in batch_jobs() and len(batch_jobs()) >= 50
+    assert main(["--list"]) == 0
+    assert "people_count" in capsys.readouterr().out
