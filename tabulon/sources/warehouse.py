@@ -52,14 +52,16 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str,
     return point_table(spark, name, folder, bool(partition_by))
 
 
-def drop_and_create_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replaces managed table ``name`` by a new one holding ``df``.
+def drop_and_create_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
+    """Replaces table ``name`` by a new table holding ``df``, stored in a new folder under ``root``.
 
     The rows are written to a staging table first; only when that write has succeeded is the old
     table dropped and the staging table renamed, so a failed write leaves the old table intact.
+    Tables made here are external: dropping one removes its catalog entry, not its files.
     """
     staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
-    df.write.format("parquet").saveAsTable(staging)
+    folder = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.format("parquet").option("path", folder).saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
     return spark.table(name)
