@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import date_value
@@ -79,9 +79,60 @@ FROM people_feed
 """
 
 
+def late_changes(changes: DataFrame, key: str) -> DataFrame:
+    """Per UTC day of change: distinct changes and those that arrived after a newer change to
+    the same key (a smaller change number with a later change time).
+
+    The newest earlier-arrived change time is a running max over each key's changes in arrival
+    order; the window streams each key's sorted changes, so a key that changes often needs
+    no buffer of its own.
+    """
+    distinct = changes.dropDuplicates(["change_id"])
+    w = Window.partitionBy(key).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = distinct.withColumn("_newest_before", F.max("changed_at").over(w))
+    return flagged.groupBy(utc_date(F.col("changed_at")).alias("change_day")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("changed_at") < F.col("_newest_before")).alias("late_changes"))
+
+
+def orders_late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How many order changes arrived late, per day they were made."""
+    return late_changes(read_table(spark, root, "orders_changes"), "order_id")
+
+
+def people_late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How many staff changes arrived late, per day they were made."""
+    return late_changes(read_table(spark, root, "people_changes"), "person_id")
+
+
+_LATE_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM {changes}),
+     f AS (SELECT *, MAX(changed_at) OVER (PARTITION BY {key} ORDER BY change_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     AS newest_before
+           FROM c)
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_day, COUNT(*) AS changes,
+       COUNT(*) FILTER (WHERE changed_at < newest_before) AS late_changes
+FROM f GROUP BY 1
+"""
+PEOPLE_LATE_CHANGES_SQL = _LATE_CHANGES_SQL.format(changes="people_changes", key="person_id")
+
+ORDERS_LATE_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM orders_changes),
+     f AS (SELECT *, MAX(changed_at) OVER (PARTITION BY order_id ORDER BY change_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     AS newest_before
+           FROM c)
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_day, COUNT(*) AS changes,
+       COUNT(*) FILTER (WHERE changed_at < newest_before) AS late_changes
+FROM f GROUP BY 1
+"""
+
 # Jobs of this module that need only the folder of stored tables.
 JOBS = [
     "feed_redeliveries",
     "arrival_lag_by_day",
     "serial_id",
+    "orders_late_changes",
+    "people_late_changes",
 ]

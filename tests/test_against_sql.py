@@ -54,6 +54,8 @@ CASES = [
     (f.feed_redeliveries, f.FEED_REDELIVERIES_SQL, False),
     (f.arrival_lag_by_day, f.ARRIVAL_LAG_BY_DAY_SQL, False),
     (f.serial_id, f.SERIAL_ID_SQL, False),
+    (f.orders_late_changes, f.ORDERS_LATE_CHANGES_SQL, False),
+    (f.people_late_changes, f.PEOPLE_LATE_CHANGES_SQL, False),
     (c.precomputed_summary, p.PRECOMPUTED_SUMMARY_SQL, False),
     (c.people_snapshot_merge, c.PEOPLE_SNAPSHOT_MERGE_SQL, False),
     (c.orders_snapshot_merge, c.ORDERS_SNAPSHOT_MERGE_SQL, False),
