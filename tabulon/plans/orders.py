@@ -48,10 +48,17 @@ SELECT * FROM orders_big ORDER BY price_per_unit DESC NULLS LAST, id ASC LIMIT 1
 
 
 def priciest_item_per_category(spark: SparkSession, root: str) -> DataFrame:
-    """Per product category (NULL one group), its order row with the highest unit price."""
-    best = top_per_group(orders(spark, root), ["product_category"],
-                         [F.col("price_per_unit").desc_nulls_last(), F.col("id").asc()], 1)
-    return best.select("product_category", "id", "price_per_unit", "customer_name")
+    """Per product category (NULL one group), its order row with the highest unit price.
+
+    The winner is the max of (price, -id, name) per category: a decomposable aggregate, so
+    each task sends one row per category and no sort is needed. A NULL price ranks lowest, as
+    NULL fields order first in a struct; equal prices go to the smaller id.
+    """
+    best = orders(spark, root).groupBy("product_category").agg(F.max(F.struct(
+        F.col("price_per_unit").alias("p"), (-F.col("id")).alias("neg_id"),
+        F.col("customer_name").alias("name"))).alias("_best"))
+    return best.select("product_category", (-F.col("_best.neg_id")).alias("id"),
+                       F.col("_best.p").alias("price_per_unit"), F.col("_best.name").alias("customer_name"))
 
 
 PRICIEST_ITEM_PER_CATEGORY_SQL = """

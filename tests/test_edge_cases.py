@@ -218,3 +218,18 @@ def test_command_line_lists_and_runs_a_job(spark, data_dir, capsys):
     assert "revenue_by_category" in batch_jobs() and len(batch_jobs()) >= 50
     assert main(["--list"]) == 0
     assert "people_count" in capsys.readouterr().out
+
+
+def test_priciest_per_category_ties_and_nulls(spark, tmp_path):
+    from tabulon.plans.orders import priciest_item_per_category
+    rows = [(3, "A", "x", 1, Decimal("5.00"), None, None), (1, "B", "x", 1, Decimal("5.00"), None, None),
+            (2, "C", "x", 1, Decimal("4.00"), None, None), (4, "D", "y", 1, None, None, None),
+            (5, "E", None, 1, None, None, None), (6, "F", None, 1, Decimal("0.00"), None, None)]
+    df = spark.createDataFrame(rows, "id long, customer_name string, product_category string, quantity int, "
+                                     "price_per_unit decimal(10,2), order_date date, country string")
+    df.write.parquet(str(tmp_path / "orders_big.parquet"))
+    got = sorted(tuple(r) for r in priciest_item_per_category(spark, str(tmp_path)).collect()
+                 if r[0] is not None)
+    nulls = [tuple(r) for r in priciest_item_per_category(spark, str(tmp_path)).collect() if r[0] is None]
+    assert got == [("x", 1, Decimal("5.00"), "B"), ("y", 4, None, "D")]
+    assert nulls == [(None, 6, Decimal("0.00"), "F")]

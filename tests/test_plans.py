@@ -59,8 +59,7 @@ def test_top_k_avoids_global_sort(spark, root, job):
     assert "rangepartitioning" not in plan.lower()
 
 
-@pytest.mark.parametrize("job", [people.top_salaries_per_department, orders.priciest_item_per_category,
-                                 orders.top_customers_per_country])
+@pytest.mark.parametrize("job", [people.top_salaries_per_department, orders.top_customers_per_country])
 def test_top_k_per_group_limits_before_shuffle(spark, root, job):
     df = job(spark, root)
     df.collect()
