@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,29 +43,24 @@ def frequent_values(df: DataFrame, value: str, k: int = 2000) -> DataFrame:
     by batch from vectorised counts; the summaries of all tasks are added by a shuffle of at
     most ``k`` rows per task. A value's count is under-estimated by at most N / (k + 1) over N
     rows, and a value with more than N / (k + 1) rows is always present.
+    The total N comes from a separate one-row count (over Parquet it reads no column data),
+    broadcast to the merged candidates, so no step gathers the candidates in one task.
     Output: (value, lower, total) with ``total`` the row count N on every row.
     """
     schema = T.StructType([T.StructField("_v", T.StringType()),
-                           T.StructField("_c", T.LongType()),
-                           T.StructField("_rows", T.LongType())])
+                           T.StructField("_c", T.LongType())])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             batch = pdf["_v"].value_counts(dropna=True).astype("int64")
             summary = _misra_gries(summary.add(batch, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"_v": summary.index.astype(object), "_c": summary.values.astype("int64"),
-                            "_rows": 0})
-        yield pd.concat([out, pd.DataFrame({"_v": [None], "_c": [0], "_rows": [rows]})],
-                        ignore_index=True)
+        yield pd.DataFrame({"_v": summary.index.astype(object), "_c": summary.values.astype("int64")})
 
     parts = df.select(F.col(value).cast("string").alias("_v")).mapInPandas(summarize, schema)
-    merged = parts.groupBy("_v").agg(F.sum("_c").alias("lower"), F.sum("_rows").alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy())
-    return (merged.withColumn("total", total).where(F.col("_v").isNotNull())
-                  .select(F.col("_v").alias(value), "lower", "total"))
+    merged = parts.groupBy("_v").agg(F.sum("_c").alias("lower"))
+    total = df.agg(F.count(F.lit(1)).alias("total"))
+    return merged.join(F.broadcast(total)).select(F.col("_v").alias(value), "lower", "total")
 
 
 def heavy_hitters(df: DataFrame, value: str, share: float = 0.01, k: int = 2000,
