@@ -79,17 +79,29 @@ FROM people_feed
 """
 
 
-def late_changes(changes: DataFrame, key: str) -> DataFrame:
+def late_changes(changes: DataFrame, key: str, block: int = 1 << 20) -> DataFrame:
     """Per UTC day of change: distinct changes and those that arrived after a newer change to
     the same key (a smaller change number with a later change time).
 
     The newest earlier-arrived change time is a running max over each key's changes in arrival
-    order; the window streams each key's sorted changes, so a key that changes often needs
-    no buffer of its own.
+    order. A key may hold a large share of all changes, so the running max is split in two:
+    changes are cut into blocks of ``block`` consecutive change numbers, the max is run inside
+    each (key, block), and the prefix max of earlier blocks comes from one row per
+    (key, block). No task holds more than one block of one key's changes.
     """
-    distinct = changes.dropDuplicates(["change_id"])
-    w = Window.partitionBy(key).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = distinct.withColumn("_newest_before", F.max("changed_at").over(w))
+    distinct = (changes.dropDuplicates(["change_id"])
+                       .withColumn("_blk", F.floor(F.col("change_id") / F.lit(block))))
+    in_block = Window.partitionBy(key, "_blk").orderBy("change_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (distinct.groupBy(key, "_blk").agg(F.max("changed_at").alias("_blk_max"))
+                      .select(F.col(key).alias("_key"), F.col("_blk").alias("_kblk"),
+                              F.max("_blk_max").over(earlier_blocks).alias("_before_blk")))
+    flagged = (distinct.withColumn("_in_blk", F.max("changed_at").over(in_block))
+                       .join(blocks, F.col(key).eqNullSafe(F.col("_key"))
+                             & (F.col("_blk") == F.col("_kblk")), "left")
+                       .withColumn("_newest_before", F.greatest("_in_blk", "_before_blk")))
     return flagged.groupBy(utc_date(F.col("changed_at")).alias("change_day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("changed_at") < F.col("_newest_before")).alias("late_changes"))

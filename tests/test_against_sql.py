@@ -10,6 +10,7 @@ from tabulon.plans import ingest as i
 from tabulon.plans import orders as o
 from tabulon.plans import people as p
 from tabulon.plans import quality as q
+from tabulon.sources.tables import read_table
 
 from .compare import check, duck
 
@@ -75,3 +76,10 @@ def root(request, data_dir):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, root, job, sql, ordered):
     check(job(spark, root), duck(root), sql, ordered)
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_late_changes_across_small_blocks(spark, root, block):
+    """Tiny change-number blocks make most running maxima cross block boundaries."""
+    got = f.late_changes(read_table(spark, root, "orders_changes"), "order_id", block=block)
+    check(got, duck(root), f.ORDERS_LATE_CHANGES_SQL, False)
