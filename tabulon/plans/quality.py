@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bands import price_range, salary_band
-from ..operators.duplicates import copy_groups, key_violations, keep_first_copy
+from ..operators.duplicates import copy_groups, copy_members, key_violations, keep_first_copy
 from ..schemas import ORDERS_VALUE_COLUMNS, PEOPLE_VALUE_COLUMNS
 from ..sources.tables import orders, people, read_table
 
@@ -105,6 +105,28 @@ HAVING COUNT(*) >= 2
 """
 
 
+
+def people_copy_members(spark: SparkSession, root: str) -> DataFrame:
+    """Staff rows loaded more than once, one row each: the group's first id, the row's id,
+    its values and the number of copies in its group."""
+    return copy_members(people(spark, root), PEOPLE_VALUE_COLUMNS)
+
+
+PEOPLE_COPY_MEMBERS_SQL = """
+WITH g AS (
+  SELECT first_name, last_name, gender, department, salary, country,
+         COUNT(*) AS copies, MIN(id) AS first_id
+  FROM people_big
+  GROUP BY first_name, last_name, gender, department, salary, country
+  HAVING COUNT(*) >= 2)
+SELECT g.first_id, p.id, p.first_name, p.last_name, p.gender, p.department, p.salary, p.country,
+       g.copies
+FROM people_big p JOIN g
+  ON p.first_name IS NOT DISTINCT FROM g.first_name AND p.last_name IS NOT DISTINCT FROM g.last_name
+ AND p.gender IS NOT DISTINCT FROM g.gender AND p.department IS NOT DISTINCT FROM g.department
+ AND p.salary IS NOT DISTINCT FROM g.salary AND p.country IS NOT DISTINCT FROM g.country
+"""
+
 # Jobs of this module that need only the folder of stored tables.
 JOBS = [
     "salary_band_violations",
@@ -112,4 +134,5 @@ JOBS = [
     "primary_key_violations",
     "orders_dedupe",
     "people_duplicates",
+    "people_copy_members",
 ]

@@ -52,6 +52,7 @@ CASES = [
     (q.primary_key_violations, q.PRIMARY_KEY_VIOLATIONS_SQL, False),
     (q.orders_dedupe, q.ORDERS_DEDUPE_SQL, False),
     (q.people_duplicates, q.PEOPLE_DUPLICATES_SQL, False),
+    (q.people_copy_members, q.PEOPLE_COPY_MEMBERS_SQL, False),
     (f.feed_redeliveries, f.FEED_REDELIVERIES_SQL, False),
     (f.arrival_lag_by_day, f.ARRIVAL_LAG_BY_DAY_SQL, False),
     (f.serial_id, f.SERIAL_ID_SQL, False),
