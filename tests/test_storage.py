@@ -97,6 +97,18 @@ def test_dense_number_ignores_partitioning(spark):
     assert keys == sorted(keys)
 
 
+
+def test_dense_number_spreads_a_hot_tied_group(spark):
+    hot = [("f1", 7)] * 3000
+    rest = [(f"f{i % 5}", i) for i in range(8, 1008)] + [(None, 1), ("f0", None)]
+    df = spark.createDataFrame(hot + rest, "file_name string, line_no long").repartition(6)
+    numbered = dense_number(df, ["file_name", "line_no"], partitions=8)
+    got = numbered.withColumn("_p", F.spark_partition_id()).orderBy("id").collect()
+    assert [r.id for r in got] == list(range(1, len(hot) + len(rest) + 1))
+    keys = [(r.file_name is None, r.file_name, r.line_no is None, r.line_no) for r in got]
+    assert keys == sorted(keys)
+    assert len({r._p for r in got if (r.file_name, r.line_no) == ("f1", 7)}) > 1
+
 def test_file_order_numbering_over_one_file(spark, tmp_path):
     path = _write_lines(str(tmp_path), "x.csv", HEADER, [f"n{i},l,M,D,{i},C" for i in range(700)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
