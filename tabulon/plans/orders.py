@@ -282,9 +282,32 @@ FROM orders_big GROUP BY customer_name
 """
 
 
+
+def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per product category as stored (NULL one group): order lines, lines with a price,
+    lowest, highest and mean unit price, and units sold, to set each category's price spread
+    beside its volume. The mean is the exact decimal sum divided by the count, as a double."""
+    p = F.col("price_per_unit")
+    return orders(spark, root).groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count(p).alias("priced_lines"),
+        F.min(p).alias("min_price"),
+        F.max(p).alias("max_price"),
+        F.try_divide(F.sum(p).cast("double"), F.count(p)).alias("avg_price"),
+        F.sum("quantity").cast("bigint").alias("total_units"))
+
+
+CATEGORY_PRICE_STATS_SQL = """
+SELECT product_category, COUNT(*) AS line_count, COUNT(price_per_unit) AS priced_lines,
+       MIN(price_per_unit) AS min_price, MAX(price_per_unit) AS max_price,
+       AVG(price_per_unit) AS avg_price, CAST(SUM(quantity) AS BIGINT) AS total_units
+FROM orders_big GROUP BY product_category
+"""
+
 # Jobs of this module that need only the folder of stored tables.
 JOBS = [
     "orders_count",
+    "category_price_stats",
     "orders_preview",
     "priciest_item",
     "priciest_item_per_category",

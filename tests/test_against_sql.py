@@ -46,6 +46,7 @@ CASES = [
     (o.customer_spending_normalized, o.CUSTOMER_SPENDING_NORMALIZED_SQL, False),
     (o.revenue_reconciliation, o.REVENUE_RECONCILIATION_SQL, False),
     (o.customer_activity_span, o.CUSTOMER_ACTIVITY_SPAN_SQL, False),
+    (o.category_price_stats, o.CATEGORY_PRICE_STATS_SQL, False),
     (p.salary_gap_by_gender, p.SALARY_GAP_BY_GENDER_SQL, False),
     (q.salary_band_violations, q.SALARY_BAND_VIOLATIONS_SQL, False),
     (q.price_range_violations, q.PRICE_RANGE_VIOLATIONS_SQL, False),
