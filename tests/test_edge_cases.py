@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.money import revenue_sum
 from tabulon.functions.rounding import mean_rounded
 from tabulon.operators.changes import winning_changes
-from tabulon.operators.duplicates import copy_groups, keep_first_copy, key_violations
+from tabulon.operators.duplicates import copy_groups, copy_members, keep_first_copy, key_violations
 from tabulon.operators.grouping import mean_of_means
 from tabulon.operators.pairs import pair_count, pair_count_by_join, pairs_per_key
 from tabulon.operators.snapshots import advance, as_state, visible
@@ -233,3 +233,13 @@ def test_priciest_per_category_ties_and_nulls(spark, tmp_path):
     nulls = [tuple(r) for r in priciest_item_per_category(spark, str(tmp_path)).collect() if r[0] is None]
     assert got == [("x", 1, Decimal("5.00"), "B"), ("y", 4, None, "D")]
     assert nulls == [(None, 6, Decimal("0.00"), "F")]
+
+
+def test_copy_members_lists_every_member_of_a_hot_group(spark):
+    hot = [(i, "a", None) for i in range(10, 2010)]
+    rows = hot + [(1, None, None), (2, None, None), (3, "b", 1), (4, "b", 2), (5, "a", 0)]
+    df = spark.createDataFrame(rows, "id long, name string, n int")
+    got = {r.id: (r.first_id, r.copies) for r in copy_members(df, ["name", "n"]).collect()}
+    want = {i: (10, 2000) for i in range(10, 2010)}
+    want.update({1: (1, 2), 2: (1, 2)})
+    assert got == want
