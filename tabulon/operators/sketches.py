@@ -43,8 +43,8 @@ def frequent_values(df: DataFrame, value: str, k: int = 2000) -> DataFrame:
     by batch from vectorised counts; the summaries of all tasks are added by a shuffle of at
     most ``k`` rows per task. A value's count is under-estimated by at most N / (k + 1) over N
     rows, and a value with more than N / (k + 1) rows is always present.
-    The total N comes from a separate one-row count (over Parquet it reads no column data),
-    broadcast to the merged candidates, so no step gathers the candidates in one task.
+    The total N is a scalar subquery over a separate count (over Parquet it reads no column
+    data), run once and used as a constant, so no step gathers the candidates in one task.
     Output: (value, lower, total) with ``total`` the row count N on every row.
     """
     schema = T.StructType([T.StructField("_v", T.StringType()),
@@ -59,8 +59,8 @@ def frequent_values(df: DataFrame, value: str, k: int = 2000) -> DataFrame:
 
     parts = df.select(F.col(value).cast("string").alias("_v")).mapInPandas(summarize, schema)
     merged = parts.groupBy("_v").agg(F.sum("_c").alias("lower"))
-    total = df.agg(F.count(F.lit(1)).alias("total"))
-    return merged.join(F.broadcast(total)).select(F.col("_v").alias(value), "lower", "total")
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return merged.select(F.col("_v").alias(value), "lower", total.alias("total"))
 
 
 def heavy_hitters(df: DataFrame, value: str, share: float = 0.01, k: int = 2000,

@@ -22,6 +22,8 @@ LAZY_JOBS = [
     quality.orders_dedupe, quality.people_duplicates, feeds.feed_redeliveries,
     feeds.arrival_lag_by_day, estimates.approx_distinct_customers, estimates.approx_salary_quantiles,
     estimates.approx_country_pairs, estimates.sample_orders, models.salary_band_clustering,
+    estimates.approx_top_customers, feeds.orders_late_changes, feeds.people_late_changes,
+    quality.people_copy_members, orders.category_price_stats,
 ]
 
 
