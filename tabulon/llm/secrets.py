@@ -1,0 +1,139 @@
+"""Secret scans: credential patterns, plus character Markov models for unmarked random strings.
+
+Three patterns always count: assignments to names like ``password``, access key ids and long
+hexadecimal runs. Other long tokens are compared under two first-order character models, one of
+random strings and one of ordinary identifiers. A token is reported as ``random`` if its
+log-likelihood ratio per character and in total reach the thresholds.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabulon.llm.columns import let, matches, overlaps
+
+KINDS = ("assign", "access", "hex", "random")
+ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+          r"([A-Za-z0-9+/_.=-]+)")
+ACCESS = r"AKIA[A-Z0-9]{14,}"
+HEX = r"[0-9a-f]{16,}"
+MIN_VALUE = 12
+#: Tokens that the models judge.
+TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+#: Character codes are below this; the model table holds SIDE * SIDE ratios.
+SIDE = 128
+
+
+@dataclass(frozen=True)
+class RatioModel:
+    """Log-likelihood ratio, random over ordinary, of each character given the one before."""
+
+    ratios: tuple[float, ...]
+
+    def score(self, token: Column) -> Column:
+        """Total ratio of an ASCII token; 0 for tokens under two characters."""
+        table = F.split(F.lit(",".join(f"{r:.5g}" for r in self.ratios)), ",").cast("array<double>")
+        return let(F.transform(F.split(token, ""), F.ascii), lambda codes: F.aggregate(
+            F.slice(codes, 2, F.greatest(F.size(codes) - 1, F.lit(0))),
+            F.struct(F.lit(0.0).alias("sum"), codes[0].alias("last")),
+            lambda acc, c: F.struct((acc["sum"] + table[acc["last"] * SIDE + c]).alias("sum"),
+                                    c.alias("last")),
+            lambda acc: acc["sum"]))
+
+
+def base_spans(text: Column) -> Column:
+    """The pattern matches as array<struct<start, end, kind>>."""
+    def kind(spans: Column, name: str) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.lit(name).alias("kind")))
+
+    long_values = F.filter(matches(text, ASSIGN), lambda m: F.length(
+        F.regexp_extract(m["match"], ASSIGN, 2)) >= MIN_VALUE)
+    return F.concat(kind(long_values, "assign"), kind(matches(text, ACCESS), "access"),
+                    kind(matches(text, HEX), "hex"))
+
+
+def fit_ratio_model(samples: DataFrame, smoothing: float = 0.5) -> RatioModel:
+    """Fit both character models from labelled samples (value string, secret boolean).
+
+    Counts character pairs in Spark; the driver only sees the counts of the pairs, at most
+    2 * SIDE * SIDE numbers. NULL values and labels and non-ASCII characters are left out. With
+    no sample of a class, its model is uniform.
+    """
+    codes = F.transform(F.split("value", ""), F.ascii)
+    pairs = let(codes, lambda cs: F.transform(
+        F.slice(cs, 2, F.greatest(F.size(cs) - 1, F.lit(0))),
+        lambda c, i: F.struct(cs[i].alias("a"), c.alias("b"))))
+    counted = (samples.filter(F.col("value").isNotNull() & F.col("secret").isNotNull())
+               .select("secret", F.explode(pairs).alias("p"))
+               .filter((F.col("p.a") < SIDE) & (F.col("p.b") < SIDE))
+               .groupBy("secret", "p.a", "p.b").count().collect())
+    counts = {True: {}, False: {}}
+    after = {True: [0] * SIDE, False: [0] * SIDE}
+    for row in counted:
+        counts[row["secret"]][row["a"], row["b"]] = row["count"]
+        after[row["secret"]][row["a"]] += row["count"]
+
+    def log_p(label: bool, a: int, b: int) -> float:
+        return math.log((counts[label].get((a, b), 0) + smoothing)
+                        / (after[label][a] + smoothing * SIDE))
+
+    return RatioModel(tuple(log_p(True, a, b) - log_p(False, a, b)
+                            for a in range(SIDE) for b in range(SIDE)))
+
+
+def labelled_tokens(docs: DataFrame) -> DataFrame:
+    """Samples (value, secret) from texts: pattern matches are secrets, other long tokens not."""
+    def labelled(spans: Column, secret: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["match"].alias("value"),
+                                                     F.lit(secret).alias("secret")))
+
+    keyed = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    found = keyed.select(matches(F.col("text"), TOKEN).alias("tokens"),
+                         base_spans(F.col("text")).alias("base"))
+    return found.select(F.explode(F.concat(
+        labelled(F.filter("tokens", lambda t: overlaps(t, F.col("base"))), True),
+        labelled(F.filter("tokens", lambda t: ~overlaps(t, F.col("base"))), False))).alias("s")
+    ).select("s.*")
+
+
+def find_secrets(docs: DataFrame, model: RatioModel, min_total: float = 20.0,
+                 min_mean: float = 1.0) -> DataFrame:
+    """Add ``secrets``, array<struct<start, end, kind>>, to documents with a ``text`` column.
+
+    Positions are code points, end exclusive. Pattern matches are always kept; ``random`` spans
+    never overlap them. A NULL or empty text has no secrets. Other columns pass through; a column
+    that is already named ``secrets`` is replaced.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+
+    def unmarked(base: Column) -> Column:
+        judged = F.filter(matches(text, TOKEN), lambda t: ~overlaps(t, base) & let(
+            model.score(t["match"]),
+            lambda r: (r >= min_total) & (r >= min_mean * F.length(t["match"]))))
+        return F.transform(judged, lambda t: F.struct(t["start"], t["end"],
+                                                      F.lit("random").alias("kind")))
+
+    return docs.withColumn("secrets", let(base_spans(text), lambda b: F.concat(b, unmarked(b))))
+
+
+def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """Replace the characters covered by ``secrets`` in ``text`` by a mark, and drop ``secrets``.
+
+    Overlapping spans become one mark. Texts without secrets stay as they are, NULL included.
+    """
+    spans = F.array_sort(F.transform("secrets", lambda s: F.struct(s["start"], s["end"])))
+    kept = F.aggregate(
+        spans, F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at")),
+        lambda acc, s: F.when(s["start"] < acc["at"], F.struct(
+            acc["done"].alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))).otherwise(
+            F.struct(F.concat(acc["done"], F.substring("text", (acc["at"] + 1).cast("int"),
+                                                       (s["start"] - acc["at"]).cast("int")),
+                              F.lit(mark)).alias("done"), s["end"].alias("at"))),
+        lambda acc: F.concat(acc["done"], F.substring("text", (acc["at"] + 1).cast("int"),
+                                                      F.length("text"))))
+    return docs.withColumn("text", F.when(F.size("secrets") > 0, kept).otherwise(F.col("text"))
+                           ).drop("secrets")
