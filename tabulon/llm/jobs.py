@@ -6,33 +6,36 @@ its companions.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import pii, quality_classifier, secrets, toxicity
+from tabulon.llm import bpe, pii, quality_classifier, secret_scans, token_store, topk_search, toxicity
 from tabulon.llm.columns import count_kind, span_text
 from tabulon.llm.samples import bounded_sample
+from tabulon.session import fresh_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def secret_model(docs: DataFrame, sample_docs: int = 20_000) -> secrets.RatioModel:
+def secret_model(docs: DataFrame, sample_docs: int = 20_000) -> secret_scans.RatioModel:
     """Character models fitted on the tokens of about ``sample_docs`` documents at most."""
-    return secrets.fit_ratio_model(secrets.labelled_tokens(
+    return secret_scans.fit_ratio_model(secret_scans.labelled_tokens(
         bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_docs)))
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the pattern spans, all spans."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, secret_model(docs)).select("doc_id", "secrets")
+    found = secret_scans.find_secrets(docs, secret_model(docs)).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select(
-        "doc_id", *[count_kind(F.col("secrets"), k).alias(f"n_{k}") for k in secrets.KINDS[:3]],
-        F.sha2(span_text(base, secrets.KINDS), 256).alias("base_sha256"),
-        span_text(F.col("secrets"), secrets.KINDS).alias("spans"),
+        "doc_id", *[count_kind(F.col("secrets"), k).alias(f"n_{k}") for k in secret_scans.KINDS[:3]],
+        F.sha2(span_text(base, secret_scans.KINDS), 256).alias("base_sha256"),
+        span_text(F.col("secrets"), secret_scans.KINDS).alias("spans"),
         count_kind(F.col("secrets"), "random").alias("n_random"))
 
 
@@ -77,7 +80,7 @@ def document_quality(spark: SparkSession, root: str, sample_docs: int = 20_000)
     return _predictions(quality_classifier.score_quality(docs, weights), 5, 0)
 
 
-def document_toxicity(spark: SparkSession, root: str, sample_docs: int = 3_000) -> DataFrame:
+def document_toxicity(spark: SparkSession, root: str, sample_docs: int = 1_500) -> DataFrame:
     """Probability that each document is toxic, by a lexicon learned from three quarters of the
     labels.
 
@@ -89,3 +92,37 @@ def document_toxicity(spark: SparkSession, root: str, sample_docs: int = 3_000)
             for y in (1, 0)]
     lexicon = toxicity.fit(rows[0].unionByName(rows[1]))
     return _predictions(toxicity.score_toxicity(docs, lexicon), 4, 2)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten closest vectors to every hundredth one, by integer inner product."""
+    vectors = topk_search.scaled(table(spark, root, "embeddings"))
+    return topk_search.top_k(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(tokens: DataFrame) -> DataFrame:
+    """Number of ids and digests of the ids and the decoded bytes, per encoded document."""
+    return tokens.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str,
+                   ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
+    """Every document encoded to BPE ids and decoded again, as digests."""
+    return token_digests(bpe.tokenize(table(spark, root, "documents"), tokenizer_file(ranks)))
+
+
+def stored_tokens(spark: SparkSession, root: str, tokenizer: str = "byte_bpe_50k.json",
+                  end_id: int = 2) -> DataFrame:
+    """All documents written as token shards in a new folder of the work folder, and read back."""
+    folder = fresh_dir(spark, "token_store")
+    token_store.write_store(table(spark, root, "documents"), folder, tokenizer_file(tokenizer),
+                            end_id)
+    return token_store.read_documents(spark, folder)
