@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import bpe, pii, quality_classifier, secret_scans, token_store, topk_search, toxicity
+from tabulon.llm import (bpe, near_duplicates, pii, quality_classifier, secret_scans, token_store,
+                         topk_search, toxicity)
 from tabulon.llm.columns import count_kind, span_text
 from tabulon.llm.samples import bounded_sample
 from tabulon.session import fresh_dir
@@ -126,3 +127,8 @@ def stored_tokens(spark: SparkSession, root: str, tokenizer: str = "byte_bpe_50k
     token_store.write_store(table(spark, root, "documents"), folder, tokenizer_file(tokenizer),
                             end_id)
     return token_store.read_documents(spark, folder)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near duplicates: five-word shingles, similarity 0.8."""
+    return near_duplicates.near_duplicate_classes(table(spark, root, "documents"))
