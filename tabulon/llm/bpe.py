@@ -134,11 +134,12 @@ def encoder(ranks: bytes) -> TreeEncoder:
     return TreeEncoder(ranks)
 
 
-def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
+def tokenize(docs: DataFrame, ranks_path: str, decode: bool = True) -> DataFrame:
     """(doc_id, ids, decoded) for every row of (doc_id, text).
 
-    ``ids`` is the whole text's encoding and ``decoded`` the bytes that the ids stand for. A NULL
-    text counts as empty and has no ids. The rank file is read once, where this is called.
+    ``ids`` is the whole text's encoding and ``decoded`` the bytes that the ids stand for, or NULL
+    without ``decode``. A NULL text counts as empty and has no ids. The rank file is read once,
+    where this is called.
     """
     ranks = Path(ranks_path).read_bytes()
 
@@ -152,7 +153,7 @@ def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
                 ids = pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(chunk)), ids,
-                     pa.array([tree.decode(i) for i in found], pa.binary())],
+                     pa.array([tree.decode(i) if decode else None for i in found], pa.binary())],
                     names=["doc_id", "ids", "decoded"])
                 at += len(chunk)
 

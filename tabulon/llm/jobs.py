@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import (bpe, near_duplicates, pii, quality_classifier, secret_scans, token_store,
-                         topk_search, toxicity)
+from tabulon.llm import (bpe, mixing, near_duplicates, pii, quality_classifier, quality_rules,
+                         secret_scans, token_store, topk_search, toxicity)
 from tabulon.llm.columns import count_kind, span_text
 from tabulon.llm.samples import bounded_sample
 from tabulon.session import fresh_dir
@@ -132,3 +132,42 @@ def stored_tokens(spark: SparkSession, root: str, tokenizer: str = "byte_bpe_50k
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near duplicates: five-word shingles, similarity 0.8."""
     return near_duplicates.near_duplicate_classes(table(spark, root, "documents"))
+
+
+def quality_ratios(docs: DataFrame, labels: DataFrame, trusted_docs: int = 20_000) -> list[float]:
+    """N-gram log ratios of good documents to the whole corpus.
+
+    The corpus counts cover all documents. About ``trusted_docs`` documents at most that are
+    labelled good stand for the trusted texts.
+    """
+    good = bounded_sample(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id",
+                          trusted_docs).withColumn("trusted", F.lit(True))
+    marked = docs.join(F.broadcast(good), "doc_id", "left").select(
+        "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    return quality_rules.log_ratios(quality_rules.count_ngrams(marked))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts and the keep verdict of every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return quality_rules.judge(docs, quality_ratios(docs, table(spark, root, "labels")))
+
+
+#: Wanted share of tokens per language.
+LANGUAGE_TARGETS = {"de": 0.15, "en": 0.55, "es": 0.15, "fr": 0.15}
+
+
+def mixing_rates(docs: DataFrame, least: float, sample_docs: int = 5_000) -> DataFrame:
+    """How often to use each document so that languages meet their target shares.
+
+    The language classifier learns from about ``sample_docs`` documents at most whose language is
+    known.
+    """
+    known = bounded_sample(docs.filter(F.col("lang").isNotNull()).select(
+        "doc_id", "text", F.col("lang").alias("domain")), "doc_id", sample_docs)
+    return mixing.mix_to_targets(docs.select("doc_id", "text"), known, LANGUAGE_TARGETS, least)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Rate and number of uses of every document in a mixture of the corpus' present size."""
+    return mixing_rates(table(spark, root, "documents"), least=0.0)
