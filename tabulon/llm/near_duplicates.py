@@ -233,7 +233,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                     names=["id", "features"])
                 at += len(chunk)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # One join method at every size, so that cost grows in proportion to the corpus.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     rows.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         weigh, "id bigint, features binary").write.parquet(f"{folder}/features")
     held = spark.read.parquet(f"{folder}/features")
