@@ -36,6 +36,10 @@ FOOTER = struct.Struct("<4sBQQQQQ")
 ROOM = 2
 #: Encoded words that one process remembers.
 REMEMBERED = 500_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+LATIN_END = "\u0250"
+_STOPS = (".", ",")
 _WORD_START = re.compile(r" (?<=\S )")
 
 
@@ -167,26 +171,63 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of words.
 
     A space after another character always starts a new piece of the tokenizer's split pattern, so
-    the ids of a text are those of the parts between such spaces.
+    the ids of a text are those of the parts between such spaces. New words are encoded as one
+    text and told apart by the ids that begin with a space.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
+        self.first: dict[str, bytes] = {}
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, f"<u{self.width}") for found in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, new: set[str]) -> None:
+        """Remember the ids of words, each standing after a space.
+
+        Marks after a Latin letter are pieces of their own, so a word followed by full stops or
+        commas is put together from known parts.
+        """
+        ended = {w: core for w in new if w[-1:] in _STOPS and (core := w.rstrip(".,"))
+                 and core[-1].isalpha() and core[-1] < LATIN_END}
+        if ended:
+            self.learn(set(ended.values()).difference(self.known))
+            for word, core in ended.items():
+                tail = word[len(core):]
+                if tail not in self.first:
+                    self.first[tail] = self.ids([tail])[0].tobytes()
+                self.known[word] = self.known[core] + self.first[tail]
+            new = new.difference(ended)
+        plain = [w for w in new if " " not in w and w and not w[-1].isspace()]
+        if plain:
+            found = self.ids([" " + " ".join(plain)])[0]
+            data, cuts = found.tobytes(), np.flatnonzero(self.spaced[found]) * self.width
+            starts, ends = cuts.tolist(), [*cuts[1:].tolist(), len(data)]
+            self.known.update(zip(plain, [data[a:b] for a, b in zip(starts, ends, strict=True)],
+                                  strict=True))
+        others = list(new.difference(self.known))
+        self.known.update(zip(others, (ids.tobytes() for ids in self.ids(
+            [" " + word for word in others])), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [[first, *[" " + w for w in rest]]
-                 for first, *rest in (_WORD_START.split(t) for t in texts)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for words in split for w in words} - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
+        split = [_WORD_START.split(text) for text in texts]
+        heads = [words.pop(0) for words in split]
+        for known in (self.known, self.first):
+            if len(known) > REMEMBERED:
+                known.clear()
+        unseen = list(set(heads).difference(self.first))
+        self.first.update(zip(unseen, (ids.tobytes() for ids in self.ids(unseen)), strict=True))
+        self.learn(set().union(*split).difference(self.known))
         known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), f"<u{self.width}") for words in split]
+        return [np.frombuffer(self.first[head] + b"".join(map(known, words)), f"<u{self.width}")
+                for head, words in zip(heads, split, strict=True)]
 
 
 @lru_cache(maxsize=2)
