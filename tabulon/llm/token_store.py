@@ -12,6 +12,7 @@ record, records | record offsets | keys | footer.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -232,6 +233,8 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python process. It uses one thread, as a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
