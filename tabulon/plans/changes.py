@@ -12,6 +12,7 @@ staff table.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,15 @@ from ..operators.changes import add_summary_delta, summary_moves
 from ..operators.snapshots import (BUCKET, Advance, advance, as_state, bucket_of, empty_like, merged,
                                    next_delta, visible)
 from ..schemas import ORDERS_VALUE_COLUMNS, PEOPLE_VALUE_COLUMNS
-from ..session import work_dir
+from ..session import fresh_dir, work_dir
+from ..sources.commits import CommitLog
 from ..sources.tables import orders, people, read_table
-from ..sources.warehouse import point_table, table_exists, write_version
+from ..sources.warehouse import point_table, write_version
 from .people import staff_summary
 
 CELL = ["country", "department"]
+#: Rows that one hash bucket of a new snapshot is meant to hold.
+BUCKET_ROWS = 2_000_000
 
 
 def table_name_for(prefix: str, source: str) -> str:
@@ -37,38 +41,52 @@ class Snapshot:
     """A keyed warehouse table stored as a base and a delta, both in hash buckets of the key.
 
     ``open`` creates the base from ``source`` on first use; ``lookup_state`` is the state of
-    the buckets that given changes touch (at most ``buckets`` bucket numbers are collected);
-    ``commit`` writes the delta after accepted changes and folds it into a new base once it
-    holds more than ``compact_share`` of the base's rows. Every version goes to a new folder and
-    a view named after the table is moved to it in one metadata operation, so readers see
-    whole versions.
+    the buckets that given changes touch; ``commit`` writes the delta after accepted changes and
+    folds it into a new base once it holds more than ``compact_share`` of the base's rows. Every
+    version goes to a new folder. A commit log under ``root`` names the current folders, so a new
+    process goes on where the last one stopped, and all tables of a commit change together. Views
+    named after the tables follow the log.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, value_cols, key: str = "id",
-                 buckets: int = 64, compact_share: float = 0.1):
+                 buckets: int | None = None, compact_share: float = 0.1):
         self.spark, self.name, self.root = spark, name, root
-        self.value_cols, self.key, self.buckets, self.compact_share = value_cols, key, buckets, compact_share
+        self.value_cols, self.key, self.compact_share = value_cols, key, compact_share
         self.delta_name = f"{name}__delta"
-
-    def _publish(self, view: str, df: DataFrame, bucketed: bool) -> None:
-        """Writes a new version of ``view`` and moves the view to it. The base is stored in
-        one folder per bucket; the delta, small, in plain files with the bucket as a column. An
-        empty base is stored plainly too, as bucket folders of no rows would carry no schema."""
+        self.buckets = buckets
+        self.log = CommitLog(spark, f"{root}/{name}")
+
+    def _write(self, view: str, df: DataFrame, bucketed: bool) -> str:
+        """Writes a new version and returns its folder. The base is stored in one folder per
+        bucket, each written by as many tasks as its size asks for; the delta, small, in plain files
+        with the bucket as a column. An empty base is stored plainly too, as bucket folders of no
+        rows would carry no schema."""
         by = [BUCKET] if bucketed and not df.isEmpty() else None
-        if by:
-            # One task per bucket, so each bucket folder gets one file rather than one per task.
-            df = df.repartition(self.buckets, BUCKET)
-        folder = write_version(df, f"{self.root}/{view}", by)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{folder}`")
+        return write_version(df.hint("rebalance", BUCKET) if by else df, f"{self.root}/{view}", by)
+
+    def publish(self, folders: dict[str, str]) -> None:
+        """Makes the folders the current versions of their tables, all in one commit."""
+        self.log.commit(folders | {BUCKET: str(self.buckets)})
+        self._follow()
+
+    def _follow(self) -> dict[str, str]:
+        record = self.log.latest()
+        for view, folder in record.items():
+            if view != BUCKET:
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{folder}`")
+        return record
 
     def open(self, source: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(base, delta) as stored, created from ``source`` when missing."""
-        if not table_exists(self.spark, self.name):
+        record = self._follow()
+        if record:
+            self.buckets = int(record[BUCKET])
+        else:
+            self.buckets = self.buckets or max(8, math.ceil(source.count() / BUCKET_ROWS))
             state = as_state(source, self.value_cols, self.key) \
                 .withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-            self._publish(self.name, state, bucketed=True)
-        if not table_exists(self.spark, self.delta_name):
-            self._publish(self.delta_name, empty_like(self.spark.table(self.name)), bucketed=False)
+            self.publish({self.name: self._write(self.name, state, bucketed=True),
+                          self.delta_name: self._write(self.delta_name, empty_like(state), False)})
         return self.spark.table(self.name), self.spark.table(self.delta_name)
 
     def lookup_state(self, base: DataFrame, delta: DataFrame, changes: DataFrame,
@@ -79,13 +97,18 @@ class Snapshot:
         keep = F.col(BUCKET).isin(touched)
         return merged(base.where(keep), delta.where(keep), self.key).drop(BUCKET)
 
-    def commit(self, delta: DataFrame, accepted: DataFrame) -> None:
+    def commit(self, delta: DataFrame, accepted: DataFrame,
+               also: dict[str, str] | None = None) -> None:
+        """Stores the state after ``accepted``, together with new folders of other tables."""
         accepted = accepted.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-        self._publish(self.delta_name, next_delta(delta, accepted, self.key), bucketed=False)
-        new_delta = self.spark.table(self.delta_name)
-        if new_delta.count() > self.compact_share * max(self.spark.table(self.name).count(), 1):
-            self._publish(self.name, merged(self.spark.table(self.name), new_delta, self.key), bucketed=True)
-            self._publish(self.delta_name, empty_like(new_delta), bucketed=False)
+        base = self.spark.table(self.name)
+        folders = {self.delta_name: self._write(self.delta_name,
+                                                next_delta(delta, accepted, self.key), False)}
+        new_delta = self.spark.read.parquet(folders[self.delta_name])
+        if new_delta.count() > self.compact_share * max(base.count(), 1):
+            folders = {self.name: self._write(self.name, merged(base, new_delta, self.key), True),
+                       self.delta_name: self._write(self.delta_name, empty_like(new_delta), False)}
+        self.publish(folders | (also or {}))
 
     def visible(self) -> DataFrame:
         return visible(merged(self.spark.table(self.name), self.spark.table(self.delta_name), self.key),
@@ -111,16 +134,16 @@ def merge_changes(spark: SparkSession, source: DataFrame, changes: DataFrame, ta
 
 def people_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     """The staff warehouse table brought up to date with the staff change feed."""
-    name = table_name_for("people_snapshot", root)
+    folder = fresh_dir(spark, "people_snapshot")
     return merge_changes(spark, people(spark, root), read_table(spark, root, "people_changes"),
-                         name, f"{work_dir(spark)}/{name}", PEOPLE_VALUE_COLUMNS, "person_id")
+                         table_name_for("people_snapshot", folder), folder, PEOPLE_VALUE_COLUMNS, "person_id")
 
 
 def orders_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     """The order warehouse table brought up to date with the order change feed."""
-    name = table_name_for("orders_snapshot", root)
+    folder = fresh_dir(spark, "orders_snapshot")
     return merge_changes(spark, orders(spark, root), read_table(spark, root, "orders_changes"),
-                         name, f"{work_dir(spark)}/{name}", ORDERS_VALUE_COLUMNS, "order_id")
+                         table_name_for("orders_snapshot", folder), folder, ORDERS_VALUE_COLUMNS, "order_id")
 
 
 def refresh_summary(spark: SparkSession, source: DataFrame, changes: DataFrame, summary_table: str,
@@ -129,26 +152,29 @@ def refresh_summary(spark: SparkSession, source: DataFrame, changes: DataFrame,
     snapshot ``state_table`` it describes, and returns the summary.
 
     Missing tables are first created from ``source``. The summary changes only by the rows the
-    accepted changes remove and add; the new summary is written before the snapshot's delta
-    moves, and the summary moves last.
+    accepted changes remove and add, and both tables move in one commit: after a failure at any
+    point, a rerun starts from a summary and a snapshot that agree.
     """
     snap = Snapshot(spark, state_table, root, PEOPLE_VALUE_COLUMNS)
-    fresh = not table_exists(spark, summary_table)
     base, delta = snap.open(source)
-    summary = staff_summary(source) if fresh else spark.table(summary_table)
+    if summary_table not in snap.log.latest():
+        snap.publish({summary_table: write_version(staff_summary(snap.visible()),
+                                                   f"{root}/{summary_table}")})
     step = advance(snap.lookup_state(base, delta, changes, "person_id"), changes,
                    PEOPLE_VALUE_COLUMNS, "person_id")
     moves = summary_moves(step.leaving, step.entering, CELL, "salary")
-    summary_dir = write_version(add_summary_delta(summary, moves, CELL), f"{root}/{summary_table}")
-    snap.commit(delta, step.accepted)
-    return point_table(spark, summary_table, summary_dir)
+    summary = add_summary_delta(spark.table(summary_table), moves, CELL)
+    snap.commit(delta, step.accepted,
+                {summary_table: write_version(summary, f"{root}/{summary_table}")})
+    return spark.table(summary_table)
 
 
 def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The per (country, department) salary summary after the staff change feed."""
+    folder = fresh_dir(spark, "staff_summary")
     return refresh_summary(spark, people(spark, root), read_table(spark, root, "people_changes"),
-                           table_name_for("staff_summary_live", root),
-                           table_name_for("staff_summary_rows", root), work_dir(spark))
+                           table_name_for("staff_summary_live", folder),
+                           table_name_for("staff_summary_rows", folder), folder)
 
 
 def precomputed_summary(spark: SparkSession, root: str) -> DataFrame:

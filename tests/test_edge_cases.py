@@ -27,7 +27,7 @@ def test_pair_counts_with_and_without_join(spark, keys, expected):
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, country string")
     assert pair_count(df, ["country"]).first()[0] == expected
     assert pair_count_by_join(df, "country", "id").first()[0] == expected
-    assert pair_count_by_join(df, "country", "id", block_rows=1, max_splits=3).first()[0] == expected
+    assert pair_count_by_join(df, "country", "id", block_rows=1).first()[0] == expected
 
 
 def test_salted_join_counts_every_pair_once(spark):
@@ -35,7 +35,7 @@ def test_salted_join_counts_every_pair_once(spark):
     rows = [(i, "hot") for i in range(400)] + [(1000 + i, f"k{i % 7}") for i in range(70)]
     df = spark.createDataFrame(rows, "id long, country string").repartition(5)
     want = 400 * 400 + 7 * 10 * 10
-    assert pair_count_by_join(df, "country", "id", block_rows=50, max_splits=6).first()[0] == want
+    assert pair_count_by_join(df, "country", "id", block_rows=50).first()[0] == want
 
 
 def test_pair_count_beyond_32_bits(spark):

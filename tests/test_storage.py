@@ -123,17 +123,28 @@ def test_partitioned_folders_prune_and_round_trip(spark):
     df = spark.createDataFrame(ODD_PEOPLE, PEOPLE)
     folder = fresh_dir(spark, "by_country")
     storage.write_by_key(df, folder, "country")
-    names = sorted(os.listdir(folder))
-    assert "country=  Peru" in names and "country=Kenya " in names
-    assert "country=__HIVE_DEFAULT_PARTITION__" in names
+    values = {r[0] for r in df.select("country").distinct().collect()}
+    assert len([n for n in os.listdir(folder) if "=" in n]) == len(values)
     back = storage.read_by_key(spark, folder, PEOPLE)
-    assert sorted(back.collect()) == sorted(df.collect())
-    one = back.where(F.col("country") == "  Peru")
+    assert sorted(back.drop(storage.FOLDER).collect()) == sorted(df.collect())
+    one = storage.rows_of_key(back, "  Peru")
     assert [r.id for r in one.collect()] == [1]
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Peru" in plan
 
 
+def test_partitioned_folders_keep_null_and_empty_apart(spark):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "null"), (4, " "), (5, "=")],
+                               "id long, country string")
+    folder = fresh_dir(spark, "by_country")
+    storage.write_by_key(df, folder, "country")
+    back = storage.read_by_key(spark, folder, df.schema)
+    assert sorted(map(tuple, back.drop(storage.FOLDER).collect()), key=str) == sorted(
+        map(tuple, df.collect()), key=str)
+    for i, value in enumerate(["", None, "null", " ", "="], 1):
+        assert [r.id for r in storage.rows_of_key(back, value).collect()] == [i]
+
+
 def test_replace_table_switches_whole_versions(spark):
     name = f"snap_{uuid.uuid4().hex[:8]}"
     root = fresh_dir(spark, "snap")
