@@ -6,14 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import changes, estimates, feeds, ingest, models, orders, people, quality, storage, workloads
+from .plans import (changes, customers, estimates, feeds, history, ingest, models, orders, people, quality,
+                    standard, storage, workloads)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads the stored tables under one folder and needs nothing else."""
-    modules = [people, orders, quality, feeds, changes, ingest, estimates, models, storage, workloads]
+    modules = [people, orders, customers, quality, standard, feeds, changes, history, ingest, estimates,
+               models, storage, workloads]
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

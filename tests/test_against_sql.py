@@ -5,11 +5,14 @@ import os
 import pytest
 
 from tabulon.plans import changes as c
+from tabulon.plans import customers
 from tabulon.plans import feeds as f
+from tabulon.plans import history
 from tabulon.plans import ingest as i
 from tabulon.plans import orders as o
 from tabulon.plans import people as p
 from tabulon.plans import quality as q
+from tabulon.plans import standard
 from tabulon.sources.tables import read_table
 
 from .compare import check, duck
@@ -67,6 +70,13 @@ CASES = [
     (i.orders_feed_quarantine, i.ORDERS_FEED_QUARANTINE_SQL, False),
     (i.people_csv_export, i.PEOPLE_CSV_EXPORT_SQL, False),
     (i.orders_csv_export, i.ORDERS_CSV_EXPORT_SQL, False),
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL, False),
+    (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL, False),
+    (customers.categories_bought_together, customers.CATEGORIES_BOUGHT_TOGETHER_SQL, False),
+    (history.people_history, history.PEOPLE_HISTORY_SQL, False),
+    (history.monthly_headcount, history.MONTHLY_HEADCOUNT_SQL, False),
+    (standard.orders_standardized, standard.ORDERS_STANDARDIZED_SQL, False),
+    (standard.join_key_profile, standard.JOIN_KEY_PROFILE_SQL, False),
 ]
 
 
