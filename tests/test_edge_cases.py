@@ -128,17 +128,29 @@ def test_snapshot_advance_is_idempotent_and_refuses_older_changes(spark):
     assert sorted(map(tuple, visible(after, ["name"]).collect())) == [(2, None), (3, "new")]
 
 
-def test_workloads_report_every_step(spark, data_dir):
+def test_workloads_return_every_row_of_every_step(spark, data_dir):
+    import json
     import os
 
-    from tabulon.plans import workloads
+    from tabulon.plans import orders, people, workloads
     root = os.path.join(data_dir, "odd")
-    ppl = {r.step: r for r in workloads.people_workload(spark, root).collect()}
-    assert list(ppl) == [s for s, _ in workloads.people_steps()]
-    assert ppl["country_pairs_join"].first_row == ppl["country_pairs_fast"].first_row
-    assert ppl["top_countries_by_avg_sql"].first_row == ppl["top_countries_by_avg"].first_row
-    ords = {r.step: r for r in workloads.orders_workload(spark, root).collect()}
-    assert ords["top_categories_by_quantity"].result_rows == 3
+
+    def steps(job):
+        found = {}
+        for r in sorted(job(spark, root).collect(), key=lambda r: r.position):
+            found.setdefault(r.step, []).append(json.loads(r.row))
+        return found
+
+    ppl = steps(workloads.people_workload)
+    assert set(ppl) == {s for s, _ in workloads.people_steps()}
+    assert ppl["country_pairs_join"] == ppl["country_pairs_fast"]
+    assert ppl["top_countries_by_avg_sql"] == ppl["top_countries_by_avg"]
+    assert [r["id"] for r in ppl["top_salaries"]] == [r.id for r in people.top_salaries(spark, root).collect()]
+    ords = steps(workloads.orders_workload)
+    assert set(ords) == {s for s, _ in workloads.orders_steps()}
+    assert len(ords["top_categories_by_quantity"]) == 3
+    assert [r["product_category"] for r in ords["revenue_by_category"]] == [
+        r.product_category for r in orders.revenue_by_category(spark, root).collect()]
 
 
 def test_day_windows_close_days_by_lateness(spark, tmp_path):
