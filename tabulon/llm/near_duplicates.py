@@ -142,11 +142,16 @@ def band_hashes(values: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np
     level = (values & np.uint64(LEVELS - 1)).astype(np.int64) * table.shape[1]
     flat, seeds = table.ravel(), np.random.default_rng(7).integers(
         1, 1 << 63, BANDS * BAND_SIZE, np.uint64) * np.uint64(2) + np.uint64(1)
+    low = np.uint64((1 << 40) - 1)
+    turned, key, at = np.empty_like(values), np.empty_like(values), np.empty_like(level)
     for k, seed in enumerate(seeds):
-        turned = values * seed
-        key = flat[level + (turned >> np.uint64(48)).astype(np.int64)]
-        key |= (turned >> np.uint64(8)) & np.uint64((1 << 40) - 1)
-        drawn = np.minimum.reduceat(key, bounds[full]) & np.uint64((1 << 40) - 1)
+        np.multiply(values, seed, out=turned)
+        np.add((turned >> np.uint64(48)).view(np.int64), level, out=at)
+        np.take(flat, at, out=key, mode="clip")
+        turned >>= np.uint64(8)
+        turned &= low
+        key |= turned
+        drawn = np.minimum.reduceat(key, bounds[full]) & low
         band = out[full, k // BAND_SIZE]
         out[full, k // BAND_SIZE] = mix(band * _STEP + drawn + np.uint64(k))
     return out
