@@ -189,6 +189,26 @@ def test_warehouse_snapshot_equals_source(spark):
     assert sorted(snap.collect()) == sorted(df.collect())
 
 
+def test_order_jobs_run_on_database_scans_and_warehouse_tables(spark, data_dir):
+    from tabulon.plans import orders as o
+    from tabulon.sources.tables import bind, orders
+    root, conn = os.path.join(data_dir, "sf0.001"), _derby()
+    jdbc.write_table(orders(spark, root), conn, "SHOP")
+    copy = storage.warehouse_snapshot(spark, conn, "SHOP", "id", f"wh_{uuid.uuid4().hex[:8]}",
+                                      fresh_dir(spark, "wh"))
+    for table in (storage.database_scan(spark, conn, "SHOP"), copy):
+        bound = bind({"orders_big": table})
+        for job in (o.orders_count, o.priciest_item, o.top_categories_by_quantity, o.revenue_by_category,
+                    o.top_customers_by_spending):
+            assert job(spark, bound).collect() == job(spark, root).collect()
+
+
+def test_only_spaces_around_numbers_are_removed(spark):
+    from tabulon.functions.parsing import int_value
+    texts = spark.createDataFrame([(" 12 ",), ("12\t",), ("12\n",), ("\t12",), ("-3",)], "t string")
+    assert [r[0] for r in texts.select(int_value(F.col("t"))).collect()] == [12, None, None, None, -3]
+
+
 def test_snapshot_delta_folds_into_base_and_reruns_change_nothing(spark):
     import datetime
 
