@@ -5,10 +5,12 @@ Improved consistent weighted sampling draws 100 of them so that two texts share
 probability of their weighted Jaccard similarity. Texts that share a band of five draws are compared
 exactly, and linked texts form classes.
 
-Nothing grows with the square of a group. Equal texts are folded into one first. In each band
-bucket every text is compared with the bucket's first and last text only, in an order that is the
-same in all buckets, so groups of copies meet the same few texts again. Texts that find no link that
-way are compared again under another order.
+Equal texts are folded into one first. In each band bucket every text is then compared with two
+leaders: the first text in an order that is the same in all buckets, and the text that meets most
+others, which in a group of edited copies is their original. That settles most groups in time
+proportional to their size. Buckets that still hold several classes are compared completely, in
+blocks of bounded size, leaving out pairs of one class and pairs too different to reach the
+threshold.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ COUNTERS = 1 << 16
 #: Rarity steps, and how much more the rarest shingle weighs than one in every document.
 LEVELS, SPREAD = 8, 0.25
 WEIGHTS = 1 + SPREAD * np.arange(LEVELS) / (LEVELS - 1)
-#: Orders in which bucket leaders are chosen, one after the other.
-ORDERS = 2
+#: Texts and features on one side of a block, about.
+BLOCK_TEXTS, BLOCK_FEATURES = 512, 1 << 19
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -173,6 +175,115 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return max(plain, common / max(1e-9, weight(a) + weight(b) - common))
 
 
+def class_links(held: list[np.ndarray], classes: np.ndarray, side: np.ndarray,
+                threshold: float) -> list[tuple[int, int]]:
+    """Pairs of texts that link all classes of a block with a similar pair between them.
+
+    ``held`` has each text's sorted features. If ``side`` has two values, only pairs across are
+    compared. Texts whose classes a found pair has linked are not compared again.
+    """
+    size = np.array([len(x) for x in held])
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    starts, owner, flat = bounds[:-1], np.repeat(np.arange(len(held)), size), np.concatenate(held)
+    weights = WEIGHTS[(flat & np.uint64(LEVELS - 1)).astype(np.int64)]
+    weight = np.add.reduceat(weights, starts)
+    _, ids, counts = np.unique(flat, return_inverse=True, return_counts=True)
+
+    # Similar texts share one of their rarest features: those before the first shared one are
+    # missing in the other text, so they make up at most 1 - threshold of the text.
+    order = np.lexsort((ids, counts[ids], owner))
+    before = np.cumsum(weights[order]) - weights[order]
+    before -= before[starts][owner]
+    rest = 1 - threshold + 1e-6
+    early = ((np.arange(len(flat)) - starts[owner] <= rest * size[owner])
+             | (before <= rest * weight[owner])) & (counts[ids[order]] > 1)
+    rare, rare_owner = ids[order][early], owner[early]
+    rare_bounds = np.searchsorted(rare_owner, np.arange(len(held) + 1))
+
+    labels = np.unique(classes, return_inverse=True)[1]
+    two_sided, marked, links = len(np.unique(side)) > 1, np.zeros(len(counts), bool), []
+    for i in range(len(held) - 1):
+        open_pairs = labels != labels[i]
+        open_pairs[:i + 1] = False
+        if two_sided:
+            open_pairs &= side != side[i]
+        open_pairs &= np.maximum(np.minimum(size, size[i]) / np.maximum(size, size[i]),
+                                 np.minimum(weight, weight[i]) / np.maximum(weight, weight[i])
+                                 ) >= threshold - 1e-6
+        if not open_pairs.any():
+            continue
+        mine, later = rare[rare_bounds[i]:rare_bounds[i + 1]], rare_bounds[i + 1]
+        marked[mine] = True
+        meets = np.zeros(len(held), bool)
+        meets[rare_owner[later:][marked[rare[later:]]]] = True
+        marked[mine] = False
+        others = np.flatnonzero(open_pairs & meets)
+        if not len(others):
+            continue
+        mine = ids[bounds[i]:bounds[i + 1]]
+        marked[mine] = True
+        ends = np.cumsum(size[others])
+        first = ends - size[others]
+        at = np.arange(ends[-1]) + np.repeat(starts[others] - first, size[others])
+        shared = marked[ids[at]]
+        marked[mine] = False
+        n = np.add.reduceat(shared.astype(np.int64), first)
+        common = np.add.reduceat(shared * weights[at], first)
+        alike = np.maximum(n / (size[i] + size[others] - n),
+                           common / (weight[i] + weight[others] - common)) >= threshold
+        for j in others[alike]:
+            if labels[j] != labels[i]:
+                links.append((i, int(j)))
+                labels[labels == labels[j]] = labels[i]
+    return links
+
+
+def open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets (band, hash) that hold several classes, and the parts their texts are cut into.
+
+    A class too large for one part has parts of its own; the other classes of a bucket share parts.
+    """
+    def parts(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_FEATURES)).cast("int")
+
+    zero, small = F.lit(0).cast("bigint"), F.col("parts") <= 1
+    return members.groupBy("band", "hash", "class").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).withColumn(
+        "parts", parts(F.col("n"), F.col("size"))).groupBy("band", "hash").agg(
+        F.count(F.lit(1)).alias("classes"),
+        F.collect_list(F.when(~small, F.struct(F.lit(True).alias("large"), "class", "parts"))).alias("own"),
+        parts(F.coalesce(F.sum(F.when(small, F.col("n"))), zero),
+              F.coalesce(F.sum(F.when(small, F.col("size"))), zero)).alias("common")).filter(
+        "classes > 1").select("band", "hash", "own", F.filter(F.concat("own", F.array(F.struct(
+            F.lit(False).alias("large"), zero.alias("class"), F.col("common").alias("parts")))),
+            lambda g: g["parts"] > 0).alias("all"))
+
+
+def blocks(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Deals texts (band, hash, text_id, class, size) out to blocks, so that any two texts of one
+    bucket and different classes meet in a block.
+
+    Each pair of parts is a block (band, hash, low, high), and ``side`` tells its parts apart.
+    Parts of one large class do not meet. ``buckets`` is the stored result of ``open_buckets``: a
+    join with a stored table can split buckets that hold many texts.
+    """
+    def part(large: Column, of: Column, number: Column) -> Column:
+        return F.struct(large.alias("large"), of.alias("class"), number.alias("number"))
+
+    mine = F.coalesce(F.get(F.filter("own", lambda g: g["class"] == F.col("class")), F.lit(0)),
+                      F.element_at("all", -1))
+    met = F.flatten(F.transform(
+        F.filter("all", lambda g: ~(g["large"] & F.col("mine.large") & (g["class"] == F.col("mine.class")))),
+        lambda g: F.transform(F.sequence(F.lit(0), g["parts"] - 1),
+                              lambda k: part(g["large"], g["class"], k))))
+    return members.join(buckets, ["band", "hash"]).withColumn("mine", mine).withColumn(
+        "part", part(F.col("mine.large"), F.col("mine.class"),
+                     F.pmod(F.xxhash64("text_id"), F.col("mine.parts")).cast("int"))).select(
+        "band", "hash", "text_id", "class", "part", F.explode(met).alias("other")).select(
+        "band", "hash", "text_id", "class", F.least("part", "other").alias("low"),
+        F.greatest("part", "other").alias("high"), (F.col("part") > F.col("other")).alias("side"))
+
+
 def text_key() -> Column:
     """128 bits that tell texts apart."""
     return F.struct(F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit("second")).alias("b"))
@@ -214,16 +325,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     texts = spark.read.parquet(f"{folder}/texts")
 
     buckets = texts.select("text_id", F.posexplode("bands").alias("band", "hash"))
-    shared = buckets.groupBy("band", "hash").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[f(F.struct(F.xxhash64("text_id", F.lit(k)), "text_id")).alias(f"{name}{k}")
-          for k in range(ORDERS) for name, f in (("first", F.min), ("last", F.max))]
-    ).filter(F.col("n") > 1)
-    leaders = F.array(*[F.struct(F.lit(k).alias("turn"), F.col(f"{name}{k}.text_id").alias("a"))
-                        for k in range(ORDERS) for name in ("first", "last")])
-    buckets.join(shared, ["band", "hash"]).select(
-        F.col("text_id").alias("b"), F.explode(leaders).alias("l")).select(
-        "l.turn", "l.a", "b").filter("a != b").distinct().write.parquet(f"{folder}/pairs")
+    shared = buckets.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    buckets.join(shared, ["band", "hash"]).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    met = members.groupBy("text_id").agg(F.sum("n").alias("met"))
+    place = F.xxhash64("text_id")
+    leaders = members.join(met, "text_id").groupBy("band", "hash").agg(
+        F.min(F.struct(place, "text_id")).alias("first"),
+        F.max(F.struct("met", place, "text_id")).alias("centre"))
+    members.join(leaders, ["band", "hash"]).select(
+        F.explode(F.array("first.text_id", "centre.text_id")).alias("a"),
+        F.col("text_id").alias("b")).filter("a != b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(
+        f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,14 +348,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(chunk)),
                      pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:],
-                                                                     strict=True)], pa.binary())],
-                    names=["id", "features"])
+                                                                     strict=True)], pa.binary()),
+                     pa.array(np.diff(bounds), pa.int64())],
+                    names=["id", "features", "size"])
                 at += len(chunk)
 
     # One join method at every size, so that cost grows in proportion to the corpus.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     rows.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        weigh, "id bigint, features binary").write.parquet(f"{folder}/features")
+        weigh, "id bigint, features binary, size bigint").write.parquet(f"{folder}/features")
     held = spark.read.parquet(f"{folder}/features")
 
     @F.pandas_udf("boolean")
@@ -249,20 +364,33 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         return pd.Series([similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
                           >= threshold for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    links = None
-    for turn in range(ORDERS):
-        tried = pairs.filter(F.col("turn") == turn).select("a", "b")
-        if links is not None:
-            tried = tried.join(links.select("b"), "b", "left_anti")
-        sides = (tried.join(held.select(F.col("id").alias("a"), F.col("features").alias("x")), "a")
-                 .join(held.select(F.col("id").alias("b"), F.col("features").alias("y")), "b"))
-        sides.filter(alike("x", "y")).select("a", "b").write.parquet(f"{folder}/links{turn}")
-        found = spark.read.parquet(f"{folder}/links{turn}")
-        links = found if links is None else links.unionByName(found)
-
-    classes = texts.select("key", "text_id").join(
-        components(links).withColumnRenamed("id", "text_id"), "text_id", "left").select(
-        "key", F.coalesce("component", "text_id").alias("found"))
+    (pairs.join(held.select(F.col("id").alias("a"), F.col("features").alias("x")), "a")
+     .join(held.select(F.col("id").alias("b"), F.col("features").alias("y")), "b")
+     .filter(alike("x", "y")).select("a", "b").write.parquet(f"{folder}/links"))
+    held.select(F.col("id").alias("text_id"), "size").join(
+        components(spark.read.parquet(f"{folder}/links")).withColumnRenamed("id", "text_id"),
+        "text_id", "left").select("text_id", "size", F.coalesce("component", "text_id").alias("class")
+                                  ).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        of = block["class"].to_numpy()
+        found = class_links([np.frombuffer(x, np.uint64) for x in block["features"]], of,
+                            block["side"].to_numpy(), threshold)
+        return pd.DataFrame([(of[i], of[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+
+    # In a bucket of two, the leaders are all there is to compare.
+    crowded = members.filter("n > 2").join(classes, "text_id")
+    open_buckets(crowded).write.parquet(f"{folder}/buckets")
+    blocks(crowded, spark.read.parquet(f"{folder}/buckets")).join(
+        held.select(F.col("id").alias("text_id"), "features"), "text_id").groupBy(
+        "band", "hash", "low", "high").applyInPandas(link, "a bigint, b bigint").write.parquet(
+        f"{folder}/class_links")
+    merged = components(spark.read.parquet(f"{folder}/class_links")).withColumnRenamed("id", "class")
+
+    classes = texts.select("key", "text_id").join(classes, "text_id", "left").join(
+        merged, "class", "left").select(
+        "key", F.coalesce("component", "class", "text_id").alias("found"))
     return (signed.select("doc_id", "key", (F.col("bands")[0] != 0).alias("worded"))
             .join(classes, "key", "left")
             .select("doc_id", F.when(F.col("worded"), F.col("found")).otherwise(F.col("doc_id"))

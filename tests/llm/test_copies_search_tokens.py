@@ -42,6 +42,54 @@ def test_near_duplicates_find_all_links(spark):
     assert kept.count() == len(set(expected.values())) + 1
 
 
+def test_copies_alike_only_through_their_original(spark):
+    rng = random.Random(4)
+    original = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = []
+    for i in range(1000):
+        words = list(original)
+        for k in range(5):
+            words[60 * k + rng.randrange(5, 55)] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    texts.insert(500, " ".join(original))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = near_duplicates.near_duplicate_classes(docs)
+    assert [tuple(r) for r in classes.groupBy("class_id").count().collect()] == [(0, 1001)]
+
+
+def test_every_similar_pair_of_a_bucket_links_its_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    rng = np.random.default_rng(6)
+    bases = [rng.integers(0, 1 << 60, 60, np.uint64) for _ in range(6)]
+    held = []
+    for i in range(90):
+        base = bases[i % 6].copy()
+        base[rng.choice(60, rng.integers(0, 12), replace=False)] += np.uint64(8 * i + 8)
+        held.append(np.unique(base[:rng.integers(45, 61)]))
+    classes = [i if i % 6 else i % 12 for i in range(90)]
+    members = spark.createDataFrame([(0, 1, i, c, len(held[i])) for i, c in enumerate(classes)],
+                                    "band int, hash long, text_id long, class long, size long")
+    cells = {}
+    for r in near_duplicates.blocks(members, near_duplicates.open_buckets(members)).collect():
+        cells.setdefault((r["low"], r["high"]), []).append((r["text_id"], r["side"]))
+    assert len(cells) > 100
+
+    def joined(edges):
+        label = list(classes)
+        for a, b in edges:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {tuple(i for i in range(90) if label[i] == x) for x in label}
+
+    found = []
+    for cell in cells.values():
+        ids, side = zip(*cell, strict=True)
+        found += [(ids[i], ids[j]) for i, j in near_duplicates.class_links(
+            [held[i] for i in ids], np.array([classes[i] for i in ids]), np.array(side), 0.8)]
+    alike = [(i, j) for i in range(90) for j in range(i)
+             if near_duplicates.similarity(held[i], held[j]) >= 0.8]
+    assert joined(found) == joined(alike) != joined([])
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
