@@ -102,10 +102,25 @@ TESTS = {
 
 
 def _spans(text: Column, kind: str) -> Column:
+    """Valid matches of a kind, each scored by the text before it, earlier matches included."""
     pattern, valid = TESTS[kind]
-    return F.transform(F.filter(matches(text, pattern), lambda m: valid(m["match"])),
-                       lambda m: F.struct(m["start"], m["end"], F.lit(kind).alias("kind"),
-                                          CONTEXTS[kind].score(m["before"]).alias("score")))
+    context = CONTEXTS[kind]
+    # Every pattern matches two characters or more, so this many pieces fill the reach.
+    pieces = context.reach // 2
+
+    def scored(found: Column, ends: Column) -> Column:
+        def span(p: Column) -> Column:
+            m, i = p["m"], p["i"]
+            earlier = F.slice(ends, F.greatest(i - pieces, F.lit(0)) + 1, F.least(i, F.lit(pieces)))
+            before = F.concat(F.array_join(earlier, ""), F.right(m["before"], F.lit(context.reach)))
+            return F.struct(m["start"], m["end"], F.lit(kind).alias("kind"),
+                            context.score(before).alias("score"))
+
+        numbered = F.transform(found, lambda m, i: F.struct(m.alias("m"), i.alias("i")))
+        return F.transform(F.filter(numbered, lambda p: valid(p["m"]["match"])), span)
+
+    return let(matches(text, pattern), lambda found: let(F.transform(found, lambda m: F.right(
+        F.concat(m["before"], m["match"]), F.lit(context.reach))), lambda ends: scored(found, ends)))
 
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
