@@ -18,8 +18,6 @@ from tabulon.llm.columns import let
 GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 14
-#: Low bits of a packed number that hold a word's position; texts have fewer than 2 ** 24 words.
-POSITION = (1 << 24) - 1
 #: Mean log-likelihood ratio that a kept document needs.
 THRESHOLD = -0.08
 
@@ -45,22 +43,18 @@ def repeated_words(hashes: Column) -> Column:
                           lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
 
     def covered(w: Column) -> Column:
-        # Sorting window hashes packed with their positions puts equal windows side by side.
-        packed = F.sort_array(F.transform(w, lambda h, i: h.bitwiseAND(~POSITION).bitwiseOR(
-            i.cast("bigint"))))
-
-        def place(p: Column) -> Column:
-            return p.bitwiseAND(POSITION).cast("int")
+        # Sorting window hashes with their positions puts equal windows side by side.
+        placed = F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
 
         def twice(ps: Column) -> Column:
             def same(p: Column, q: Column) -> Column:
-                return F.coalesce(F.get(w, place(p)) == F.get(w, place(q)), F.lit(False))
+                return F.coalesce(p["hash"] == q["hash"], F.lit(False))
 
             found = F.filter(ps, lambda p, i: same(p, F.get(ps, i + 1)) | same(p, F.get(ps, i - 1)))
-            return let(F.transform(found, place), lambda at: F.size(F.array_distinct(F.concat(
+            return let(F.transform(found, lambda p: p["at"]), lambda at: F.size(F.array_distinct(F.concat(
                 at, F.transform(at, lambda p: p + 1), F.transform(at, lambda p: p + 2)))))
 
-        return let(packed, twice)
+        return let(placed, twice)
 
     return F.when(F.size(hashes) < 4, 0).otherwise(let(windows, covered)).cast("bigint")
 

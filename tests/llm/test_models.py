@@ -118,3 +118,10 @@ def test_feature_slots_do_not_cross_texts():
     both, bounds = quality_classifier.slots(["a b", "c d"])
     alone, _ = quality_classifier.slots(["c d"])
     assert np.array_equal(both[bounds[1]:], alone)
+
+
+def test_repeated_windows_are_found_between_windows_of_like_hash(spark):
+    # The windows (a, -1, -2) and (b, -1, -2) have hashes that differ only in their low 24 bits.
+    a, b = 198345, 3520605
+    row = spark.createDataFrame([([a, -1, -2, b, -1, -2, a, -1, -2],)], "hashes array<bigint>")
+    assert row.select(quality_rules.repeated_words(F.col("hashes"))).first()[0] == 6
