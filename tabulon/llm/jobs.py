@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import (bpe, mixing, near_duplicates, pii, quality_classifier, quality_rules,
-                         secret_scans, token_store, topk_search, toxicity)
+from tabulon.llm import (bpe, line_dedup, mixing, near_duplicates, pii, quality_classifier,
+                         quality_rules, secret_scans, token_store, topk_search, toxicity, whitening)
 from tabulon.llm.columns import count_kind, span_text
 from tabulon.llm.samples import bounded_sample
 from tabulon.session import fresh_dir
@@ -171,3 +171,19 @@ def mixing_rates(docs: DataFrame, least: float, sample_docs: int = 5_000) -> Dat
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Rate and number of uses of every document in a mixture of the corpus' present size."""
     return mixing_rates(table(spark, root, "documents"), least=0.0)
+
+
+def whitened_vectors(spark: SparkSession, root: str, offset: int = 100_000) -> DataFrame:
+    """Every embedding's whitened coordinates on the eight leading components.
+
+    Vectors are taken in fixed point, ``offset`` added, so that sums and deviations are exact.
+    """
+    vectors = topk_search.scaled(table(spark, root, "embeddings"))
+    return whitening.whiten(vectors.withColumn("vector", F.transform("vector", lambda x: x + offset)))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that it shares with newer ones, as counts and a digest."""
+    docs = line_dedup.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
