@@ -24,7 +24,7 @@ from ..schemas import ORDERS_VALUE_COLUMNS, PEOPLE_VALUE_COLUMNS
 from ..session import fresh_dir, work_dir
 from ..sources.commits import CommitLog
 from ..sources.tables import orders, people, read_table
-from ..sources.warehouse import point_table, write_version
+from ..sources.warehouse import point_table, retire, write_version
 from .people import staff_summary
 
 CELL = ["country", "department"]
@@ -66,8 +66,10 @@ class Snapshot:
 
     def publish(self, folders: dict[str, str]) -> None:
         """Makes the folders the current versions of their tables, all in one commit."""
+        before = self.log.latest()
         self.log.commit(folders | {BUCKET: str(self.buckets)})
         self._follow()
+        retire(self.spark, [before[view] for view in folders if view in before])
 
     def _follow(self) -> dict[str, str]:
         record = self.log.latest()

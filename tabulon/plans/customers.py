@@ -116,9 +116,9 @@ WITH {_KEYS_SQL},
                   COUNT(DISTINCT order_date) AS order_days,
                   CAST(COALESCE(SUM(price_per_unit * quantity), 0) AS DECIMAL(31,2)) AS total_spending
            FROM k GROUP BY 1)
-SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY recency_days DESC) - 1) // COUNT(*) OVER () AS INT),
-       CAST(1 + 5 * (RANK() OVER (ORDER BY order_days) - 1) // COUNT(*) OVER () AS INT),
-       CAST(1 + 5 * (RANK() OVER (ORDER BY total_spending) - 1) // COUNT(*) OVER () AS INT)
+SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY recency_days DESC) - 1) // COUNT(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY order_days) - 1) // COUNT(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY total_spending) - 1) // COUNT(*) OVER () AS INT) AS spending_score
 FROM c
 """
 

@@ -7,10 +7,10 @@ Strings compare exactly (case and spaces count); NULL is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import revenue_sum
+from ..functions.money import REVENUE_TYPE, revenue_sum
 from ..functions.text import fold_key, fold_name
 from ..operators.topk import top_per_group, top_rows, top_rows_by_key
 from ..sources.tables import orders
@@ -119,6 +119,42 @@ ORDER BY total_spending DESC NULLS LAST, customer_name ASC NULLS LAST LIMIT 10
 """
 
 
+def orders_report(spark: SparkSession, root: str) -> DataFrame:
+    """Four questions in one report: A the priciest item, B the categories with most units sold, C
+    revenue by category and D the customers who spent most.
+
+    Each row answers ``question``, ranked from 1; ``value`` is the unit price, the units, or the
+    exact amount.
+    """
+    def answer(question: str, df: DataFrame, name: str, value: str, item: Column | None = None) -> DataFrame:
+        return df.select(F.lit(question).alias("question"),
+                         (F.lit(None) if item is None else item).cast("bigint").alias("item_id"),
+                         F.col(name).alias("name"), F.col(value).cast(REVENUE_TYPE).alias("value"))
+
+    rows = answer("A", priciest_item(spark, root), "product_category", "price_per_unit", F.col("id")) \
+        .unionByName(answer("B", top_categories_by_quantity(spark, root), "product_category", "total_quantity")) \
+        .unionByName(answer("C", category_revenue(orders(spark, root)), "product_category", "total_revenue")) \
+        .unionByName(answer("D", top_customers_by_spending(spark, root), "customer_name", "total_spending"))
+    # A question has as many rows as there are categories, or ten at most.
+    order = Window.partitionBy("question").orderBy(F.col("value").desc_nulls_last(),
+                                                   F.col("name").asc_nulls_last())
+    return rows.select("question", F.row_number().over(order).alias("rank"), "item_id", "name", "value")
+
+
+ORDERS_REPORT_SQL = f"""
+WITH a AS ({PRICIEST_ITEM_SQL}), b AS ({TOP_CATEGORIES_BY_QUANTITY_SQL}), c AS ({REVENUE_BY_CATEGORY_SQL}),
+     d AS ({TOP_CUSTOMERS_BY_SPENDING_SQL}),
+     r AS (SELECT 'A' AS question, id AS item_id, product_category AS name,
+                  CAST(price_per_unit AS DECIMAL(31,2)) AS value FROM a
+           UNION ALL SELECT 'B', NULL, product_category, CAST(total_quantity AS DECIMAL(31,2)) FROM b
+           UNION ALL SELECT 'C', NULL, product_category, total_revenue FROM c
+           UNION ALL SELECT 'D', NULL, customer_name, total_spending FROM d)
+SELECT question, CAST(ROW_NUMBER() OVER (PARTITION BY question ORDER BY value DESC NULLS LAST,
+                                         name NULLS LAST) AS INT) AS rank, item_id, name, value
+FROM r
+"""
+
+
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per shipping country: order lines and exact revenue, highest revenue first."""
     g = orders(spark, root).groupBy("country").agg(
@@ -306,6 +342,7 @@ FROM orders_big GROUP BY product_category
 
 # Jobs of this module that need only the folder of stored tables.
 JOBS = [
+    "orders_report",
     "orders_count",
     "category_price_stats",
     "orders_preview",

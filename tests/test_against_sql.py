@@ -40,6 +40,7 @@ CASES = [
     (o.top_categories_by_quantity, o.TOP_CATEGORIES_BY_QUANTITY_SQL, True),
     (o.revenue_by_category, o.REVENUE_BY_CATEGORY_SQL, True),
     (o.top_customers_by_spending, o.TOP_CUSTOMERS_BY_SPENDING_SQL, True),
+    (o.orders_report, o.ORDERS_REPORT_SQL, False),
     (o.revenue_by_country, o.REVENUE_BY_COUNTRY_SQL, True),
     (o.monthly_revenue_by_category, o.MONTHLY_REVENUE_BY_CATEGORY_SQL, False),
     (o.customer_spending, o.CUSTOMER_SPENDING_SQL, False),

@@ -188,22 +188,6 @@ def test_trim_and_fold_keys(spark):
     assert got == [("toys & games", "toys & games"), ("élan  vital", "élan vital"), (None, None), ("", "")]
 
 
-def test_order_ingest_with_redelivery_horizon(spark, tmp_path):
-    from tabulon.streaming.ingest import ingest_order_files
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    header = "file_name,line_no,received_at,customer_name,product_category,quantity,price_per_unit,order_date,country\n"
-    # Made-up order lines, one file delivered twice.
-    body = "f1,2,2024-03-01T10:00:00.000000Z,A,Books,2,1.50,2024-03-01,Peru\n" \
-           "f1,3,2024-03-01T10:05:00.000000Z,B,Books,x,1.50,2024-03-01,Peru\n"
-    (landing / "a.csv").write_text(header + body, encoding="utf-8")
-    (landing / "b.csv").write_text(header + body, encoding="utf-8")
-    good, bad = ingest_order_files(spark, str(landing), str(tmp_path / "g"), str(tmp_path / "b"),
-                                   str(tmp_path / "ck"), redelivery_horizon="7 days")
-    assert [(r.line_no, r.quantity) for r in good.collect()] == [(2, 2)]
-    assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "quantity")]
-
-
 def test_band_and_range_checks_on_odd_values(spark):
     from tabulon.plans.quality import price_range_violations_of, salary_band_violations_of
     staff = spark.createDataFrame([

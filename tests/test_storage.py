@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.numbering import dense_number, number_in_file_order
 from tabulon.plans import ingest, storage
+from tabulon.plans.orders import orders_report
 from tabulon.schemas import PEOPLE, PEOPLE_CSV
 from tabulon.session import fresh_dir
 from tabulon.sources import jdbc
 from tabulon.sources.csv import csv_round_trip, read_csv
+from tabulon.sources.tables import orders
 from tabulon.sources.warehouse import replace_table
 
 # Made-up staff rows with odd text: accents, quotes, commas, a line break, NULLs, spaces.
@@ -240,3 +242,24 @@ def test_snapshot_delta_folds_into_base_and_reruns_change_nothing(spark):
     one = changes([(9, 42, "U", t0, "x")])
     plan = snap.lookup_state(base, delta, one, "person_id")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*_bucket", plan), plan
+
+
+@pytest.mark.parametrize("keys", [
+    [*range(1, 1001), *range(10**9, 10**9 + 1000)],
+    [*range(-5, 400), 10**15, *range(10**12, 10**12 + 700)], [7] * 50, [3], list(range(0, 90_000, 100))])
+def test_database_slices_are_even_whatever_gaps_the_key_has(spark, keys):
+    conn, slices = _derby(), 8
+    jdbc.write_table(spark.createDataFrame([(k,) for k in keys], "id long"), conn, "GAPS")
+    df = jdbc.scan_table(spark, conn, "GAPS", "id", slices)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(r.id for r in df.collect()) == sorted(keys)
+    assert max(sizes) <= max(1, 2 * len(keys) / slices) or len(set(keys)) == 1
+
+
+def test_orders_report_is_the_same_from_a_database(spark, data_dir):
+    root, conn = os.path.join(data_dir, "odd"), _derby()
+    jdbc.write_table(orders(spark, root), conn, "SHOP")
+    got = storage.orders_database_report(spark, conn, "SHOP", f"copy_{uuid.uuid4().hex[:8]}",
+                                         fresh_dir(spark, "report_copy"))
+    want = orders_report(spark, root)
+    assert got.schema == want.schema and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
