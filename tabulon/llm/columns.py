@@ -17,25 +17,30 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def total(values: Column) -> Column:
-    """Sum of an array<bigint>; 0 if it is empty."""
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+def _plus(a: Column, b: Column) -> Column:
+    return a + b
 
 
-def _totals_from(values: Column, start: Column) -> Column:
+def larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _running(values: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each element, ``start`` and the elements before it put together; copies the array so far."""
     empty = F.array().cast("array<bigint>")
     return F.aggregate(
         values, F.struct(start.alias("total"), empty.alias("before")),
-        lambda acc, x: F.struct((acc["total"] + x).alias("total"),
+        lambda acc, x: F.struct(add(acc["total"], x).alias("total"),
                                 F.concat(acc["before"], F.array(acc["total"])).alias("before")),
         lambda acc: acc["before"])
 
 
-def running_totals(values: Column) -> Column:
-    """For each element of an array<bigint>, the sum of the elements before it.
+def running_totals(values: Column, add: Callable[[Column, Column], Column] = _plus) -> Column:
+    """For each element of an array<bigint>, the sum of the elements before it, or what ``add`` makes
+    of 0 and them.
 
-    Appending to an array copies it, so totals run inside blocks and the block sums are added on
-    top. An empty array gives an empty array.
+    Appending to an array copies it, so totals run inside blocks and those of whole blocks are put
+    in front. An empty array gives an empty array.
     """
     zero = F.lit(0).cast("bigint")
 
@@ -45,8 +50,8 @@ def running_totals(values: Column) -> Column:
             F.array().cast("array<int>"))
         blocks = F.transform(starts, lambda b: F.slice(v, b * BLOCK + 1, F.lit(BLOCK)))
         return let(blocks, lambda bs: let(
-            _totals_from(F.transform(bs, total), zero),
-            lambda offsets: F.flatten(F.transform(bs, lambda b, i: _totals_from(b, offsets[i])))))
+            _running(F.transform(bs, lambda b: F.aggregate(b, zero, add)), zero, add),
+            lambda offsets: F.flatten(F.transform(bs, lambda b, i: _running(b, offsets[i], add)))))
 
     return let(values, blocked)
 
@@ -71,9 +76,27 @@ def matches(text: Column, pattern: str) -> Column:
         found, lambda ms: located(gaps, ms)))).otherwise(none)
 
 
-def overlaps(span: Column, others: Column) -> Column:
-    """Whether a span shares a character with any span of an array."""
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def apart(spans: Column, others: Column) -> Column:
+    """The spans, by their end, that share no character with any span of ``others``.
+
+    Both are sorted into one list, in which a span follows all others that start before its end. It
+    is apart if none of those ends behind its start. So the work grows with the number of spans.
+    """
+    none = F.lit(0).cast("bigint")
+    events = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("other"),
+                                              none.alias("reach"), s.alias("span"))),
+        F.transform(others, lambda o: F.struct(o["start"].alias("at"), F.lit(1).alias("other"),
+                                               o["end"].alias("reach"), spans[0].alias("span")))))
+
+    def judged(es: Column, reached: Column) -> Column:
+        marked = F.transform(es, lambda e, i: F.struct(
+            ((e["other"] == 0) & (reached[i] <= e["span"]["start"])).alias("free"), e["span"].alias("span")))
+        return F.transform(F.filter(marked, lambda m: m["free"]), lambda m: m["span"])
+
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(let(
+        events, lambda es: let(running_totals(F.transform(es, lambda e: e["reach"]), larger),
+                               lambda reached: judged(es, reached))))
 
 
 def span_text(spans: Column, kinds: tuple[str, ...]) -> Column:

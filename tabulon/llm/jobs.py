@@ -22,10 +22,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def secret_model(docs: DataFrame, sample_docs: int = 20_000) -> secret_scans.RatioModel:
-    """Character models fitted on the tokens of about ``sample_docs`` documents at most."""
-    return secret_scans.fit_ratio_model(secret_scans.labelled_tokens(
-        bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_docs)))
+def secret_model(docs: DataFrame, sample_docs: int = 5_000) -> secret_scans.RatioModel:
+    """Character models fitted on random strings and on the words, identifiers and known secrets of
+    about ``sample_docs`` documents at most."""
+    found = secret_scans.labelled_tokens(bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_docs))
+    return secret_scans.fit_ratio_model(
+        found.unionByName(secret_scans.random_strings(docs.sparkSession)))
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +144,7 @@ def quality_ratios(docs: DataFrame, labels: DataFrame, trusted_docs: int = 20_00
     """
     good = bounded_sample(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id",
                           trusted_docs).withColumn("trusted", F.lit(True))
-    marked = docs.join(F.broadcast(good), "doc_id", "left").select(
+    marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select(
         "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     return quality_rules.log_ratios(quality_rules.count_ngrams(marked))
 

@@ -286,7 +286,7 @@ def blocks(members: DataFrame, buckets: DataFrame) -> DataFrame:
 
 def text_key() -> Column:
     """128 bits that tell texts apart."""
-    return F.struct(F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit("second")).alias("b"))
+    return F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("second"), "text").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -401,3 +401,25 @@ def keep_first(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents that are first in their class; rows without a doc_id stay."""
     later = classes.filter("doc_id != class_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each class of near duplicates: the one with the smallest doc_id.
+
+    Ids should be unique. If some are not, rows with a repeated id but different texts are told apart
+    and judged by their texts, and one of fully repeated rows stays. Rows without a doc_id stay.
+    """
+    again = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1")
+    if again.isEmpty():
+        return keep_first(docs, near_duplicate_classes(docs))
+    # Negative ids stand for (doc_id, text) wherever the id alone is not enough.
+    told = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("old_id"), "text").join(
+        again.select(F.col("doc_id").alias("old_id"), F.lit(True).alias("again")), "old_id", "left").select(
+        "doc", "text", F.when(F.col("again"), -F.shiftrightunsigned(F.xxhash64("old_id", "text"), 1) - 1)
+        .otherwise(F.col("old_id").cast("bigint")).alias("doc_id"))
+    once = told.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(
+        told.filter(F.col("doc_id").isNull()))
+    folder = fresh_dir(docs.sparkSession, "told_apart")
+    once.write.parquet(folder)
+    once = docs.sparkSession.read.parquet(folder)
+    return keep_first(once, near_duplicate_classes(once)).select("doc.*")

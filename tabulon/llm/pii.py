@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.columns import let, matches, overlaps
+from tabulon.llm.columns import apart, let, matches
 
 KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "ssn")
 
@@ -24,7 +24,16 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b"
+#: Length of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = r"\b(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()) + r")\b"
 LOCAL_PHONE = r"(?<![0-9+.-])\(?[2-9][0-9]{2}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
@@ -135,6 +144,6 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     base = F.concat(*[_spans(text, k) for k in KINDS[:4]])
     loose = F.concat(*[_spans(text, k) for k in KINDS[4:]])
     return docs.withColumn("personal", F.when(text.rlike("[0-9@]"), let(
-        base, lambda b: F.concat(b, F.filter(loose, lambda s: (s["score"] >= min_score)
-                                             & ~overlaps(s, b)))))
+        base, lambda b: let(F.filter(loose, lambda s: s["score"] >= min_score),
+                            lambda others: F.concat(b, apart(others, b)))))
         .otherwise(F.array().cast("array<struct<start:bigint,end:bigint,kind:string,score:double>>")))

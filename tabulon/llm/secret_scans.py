@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.columns import let, matches, overlaps
+from tabulon.llm.columns import apart, larger, let, matches, running_totals
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -85,55 +85,85 @@ def fit_ratio_model(samples: DataFrame, smoothing: float = 0.5) -> RatioModel:
                             for a in range(SIDE) for b in range(SIDE)))
 
 
-def labelled_tokens(docs: DataFrame) -> DataFrame:
-    """Samples (value, secret) from texts: pattern matches are secrets, other long tokens not."""
-    def labelled(spans: Column, secret: bool) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["match"].alias("value"),
-                                                     F.lit(secret).alias("secret")))
+def _samples(values: Column, secret: bool) -> Column:
+    return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(secret).alias("secret")))
 
-    keyed = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    found = keyed.select(matches(F.col("text"), TOKEN).alias("tokens"),
-                         base_spans(F.col("text")).alias("base"))
-    return found.select(F.explode(F.concat(
-        labelled(F.filter("tokens", lambda t: overlaps(t, F.col("base"))), True),
-        labelled(F.filter("tokens", lambda t: ~overlaps(t, F.col("base"))), False))).alias("s")
-    ).select("s.*")
 
+def labelled_tokens(docs: DataFrame) -> DataFrame:
+    """Samples (value, secret) from texts.
 
-def find_secrets(docs: DataFrame, model: RatioModel, min_total: float = 20.0,
-                 min_mean: float = 1.0) -> DataFrame:
-    """Add ``secrets``, array<struct<start, end, kind>>, to documents with a ``text`` column.
+    Values of assignments and access keys are secrets. Not secret are words and numbers, and
+    identifiers made of neighbouring words the ways that programmers join them.
+    """
+    text = F.coalesce("text", F.lit(""))
+    assigned = F.filter(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)),
+                        lambda v: F.length(v) >= MIN_VALUE)
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Za-z]{2,}|[0-9]+"), F.lit(0)))
+    joined = F.lower(F.array_join(words, "_"))
+    return docs.select(F.explode(F.concat(
+        _samples(F.concat(assigned, F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0))), True),
+        _samples(F.array(joined, F.replace(joined, F.lit("_"), F.lit("-")), F.upper(joined),
+                         F.replace(F.initcap(F.array_join(words, " ")), F.lit(" ")),
+                         F.array_join(words, "/")), False))).alias("s")).select("s.*")
+
+
+def random_strings(spark: SparkSession, count: int = 3_000) -> DataFrame:
+    """Samples (value, secret) of repeatable random strings over the alphabets that keys use: base 64,
+    letters and digits, and either case alone with digits."""
+    def bits(part: int) -> Column:
+        return F.unhex(F.sha2(F.concat_ws(":", F.lit("random string"), F.lit(part), "id"), 256))
+
+    whole = F.replace(F.base64(F.concat(bits(0), bits(1), bits(2))), F.lit("="))
+    plain = F.regexp_replace(whole, "[+/]", "")
+    return spark.range(count).select(F.explode(_samples(
+        F.array(whole, plain, plain, F.lower(plain), F.upper(plain)), True)).alias("s")).select("s.*")
+
+
+def secret_spans(text: Column, model: RatioModel, min_total: float = 20.0,
+                 min_mean: float = 2.0) -> Column:
+    """The secrets of a text as array<struct<start, end, kind>>; none if it is NULL or empty.
 
     Positions are code points, end exclusive. Pattern matches are always kept; ``random`` spans
-    never overlap them. A NULL or empty text has no secrets. Other columns pass through; a column
-    that is already named ``secrets`` is replaced.
+    never overlap them.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
 
     def unmarked(base: Column) -> Column:
-        judged = F.filter(matches(text, TOKEN), lambda t: ~overlaps(t, base) & let(
-            model.score(t["match"]),
-            lambda r: (r >= min_total) & (r >= min_mean * F.length(t["match"]))))
-        return F.transform(judged, lambda t: F.struct(t["start"], t["end"],
-                                                      F.lit("random").alias("kind")))
+        judged = F.filter(matches(text, TOKEN), lambda t: let(
+            model.score(t["match"]), lambda r: (r >= min_total) & (r >= min_mean * F.length(t["match"]))))
+        spans = F.transform(judged, lambda t: F.struct(t["start"], t["end"],
+                                                       F.lit("random").alias("kind")))
+        return let(spans, lambda s: apart(s, base))
+
+    return let(base_spans(text), lambda b: F.concat(b, unmarked(b)))
+
 
-    return docs.withColumn("secrets", let(base_spans(text), lambda b: F.concat(b, unmarked(b))))
+def find_secrets(docs: DataFrame, model: RatioModel) -> DataFrame:
+    """Add ``secrets``, the ``secret_spans`` of ``text``. Other columns pass through; a column that is
+    already named ``secrets`` is replaced."""
+    return docs.withColumn("secrets", secret_spans(F.col("text"), model))
 
 
-def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Replace the characters covered by ``secrets`` in ``text`` by a mark, and drop ``secrets``.
+def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """The text with the characters that ``spans`` cover replaced by a mark.
 
-    Overlapping spans become one mark. Texts without secrets stay as they are, NULL included.
+    Overlapping spans become one mark. Texts without spans stay as they are, NULL included. The text
+    is cut in a form with four bytes a character, in which every position is found at once.
     """
-    spans = F.array_sort(F.transform("secrets", lambda s: F.struct(s["start"], s["end"])))
-    kept = F.aggregate(
-        spans, F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at")),
-        lambda acc, s: F.when(s["start"] < acc["at"], F.struct(
-            acc["done"].alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))).otherwise(
-            F.struct(F.concat(acc["done"], F.substring("text", (acc["at"] + 1).cast("int"),
-                                                       (s["start"] - acc["at"]).cast("int")),
-                              F.lit(mark)).alias("done"), s["end"].alias("at"))),
-        lambda acc: F.concat(acc["done"], F.substring("text", (acc["at"] + 1).cast("int"),
-                                                      F.length("text"))))
-    return docs.withColumn("text", F.when(F.size("secrets") > 0, kept).otherwise(F.col("text"))
-                           ).drop("secrets")
+    def cut(wide: Column, ordered: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")),
+                            "UTF-32")
+
+        def joined(reached: Column) -> Column:
+            gaps = F.filter(F.transform(ordered, lambda s, i: F.struct(
+                reached[i].alias("start"), s["start"].alias("end"))), lambda g: g["start"] <= g["end"])
+            last = F.array_max(F.transform(ordered, lambda s: s["end"]))
+            return F.array_join(F.concat(F.transform(gaps, lambda g: piece(g["start"], g["end"])), F.array(
+                piece(last, F.octet_length(wide) / 4))), mark)
+
+        return let(running_totals(F.transform(ordered, lambda s: s["end"]), larger), joined)
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"])))
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), lambda wide: let(
+        ordered, lambda o: cut(wide, o)))).otherwise(text)
