@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (changes, customers, estimates, feeds, forecast, history, ingest, models, orders, people, quality,
+from .plans import (changes, compare, customers, estimates, feeds, forecast, history, ingest, models, orders, people, quality,
                     standard, storage, workloads)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads the stored tables under one folder and needs nothing else."""
-    modules = [people, orders, customers, quality, standard, feeds, changes, forecast, history, ingest, estimates,
+    modules = [people, orders, customers, quality, standard, feeds, changes, compare, forecast, history, ingest, estimates,
                models, storage, workloads]
     found: dict[str, Job] = {}
     for module in modules:

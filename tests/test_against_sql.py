@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tabulon.plans import changes as c
-from tabulon.plans import customers
+from tabulon.plans import compare, customers
 from tabulon.plans import feeds as f
 from tabulon.plans import history
 from tabulon.plans import ingest as i
@@ -40,6 +40,8 @@ CASES = [
     (o.top_categories_by_quantity, o.TOP_CATEGORIES_BY_QUANTITY_SQL, True),
     (o.revenue_by_category, o.REVENUE_BY_CATEGORY_SQL, True),
     (o.top_customers_by_spending, o.TOP_CUSTOMERS_BY_SPENDING_SQL, True),
+    (compare.warehouse_drift, compare.WAREHOUSE_DRIFT_SQL, False),
+    (compare.revenue_bridge, compare.REVENUE_BRIDGE_SQL, False),
     (o.orders_report, o.ORDERS_REPORT_SQL, False),
     (o.revenue_by_country, o.REVENUE_BY_COUNTRY_SQL, True),
     (o.monthly_revenue_by_category, o.MONTHLY_REVENUE_BY_CATEGORY_SQL, False),

@@ -263,3 +263,35 @@ def test_orders_report_is_the_same_from_a_database(spark, data_dir):
                                          fresh_dir(spark, "report_copy"))
     want = orders_report(spark, root)
     assert got.schema == want.schema and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_load_from_several_splits(spark, tmp_path, end):
+    # Made-up names with line breaks, quotes and commas.
+    names = [["plain", "two\nlines", "a \"quoted\"\n\n,break", "", "x" * 80][i % 5] + str(i) for i in range(900)]
+    paths = []
+    for part in range(3):
+        text = ",".join(f.name for f in PEOPLE_CSV.fields) + end + "".join(
+            '"{}",,M,Ops,{},"Pe{}ru"{}'.format(n.replace('"', '""'), i, "\n" if i % 7 == 0 else "", end)
+            for i, n in enumerate(names) if i // 300 == part)
+        paths.append(str(tmp_path / f"p{part}.csv"))
+        with open(paths[-1], "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    table = f"load_{uuid.uuid4().hex[:8]}"
+    try:
+        rows = ingest.load_people_csv(spark, paths, table, line_breaks=True).orderBy("id").collect()
+        (tmp_path / "open.csv").write_text("a,b,c,d,e,f\n\"never closed,,,,1,\n", encoding="utf-8")
+        with pytest.raises(ingest.LoadError):
+            ingest.load_people_csv(spark, str(tmp_path / "open.csv"), table, line_breaks=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.id for r in rows] == list(range(1, 901)) and [r.first_name for r in rows] == names
+    assert [r.salary for r in rows] == list(range(900)) and rows[7].country == "Pe\nru"
+    assert spark.table(table).count() == 900
+
+
+def test_a_missing_file_is_not_called_a_malformed_line(spark, tmp_path):
+    with pytest.raises(Exception) as found:
+        ingest.load_people_csv(spark, str(tmp_path / "none.csv"), "never_made")
+    assert not isinstance(found.value, ingest.LoadError)
