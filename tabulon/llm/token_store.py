@@ -91,11 +91,23 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
             ).astype(np.uint32)
 
 
+#: Bytes that are fetched at once when a whole shard is read.
+PIECE_BYTES = 8_000_000
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the place in it. Spark's names for S3 storage are understood."""
+    for scheme in ("s3a://", "s3n://"):
+        if path.startswith(scheme):
+            path = "s3://" + path.removeprefix(scheme)
+    return fs.FileSystem.from_uri(path)
+
+
 class ShardWriter:
     """Appends records in ascending key order and closes the shard with its index."""
 
     def __init__(self, path: str, width: int):
-        store, self.place = fs.FileSystem.from_uri(path)
+        store, self.place = open_store(path)
         self.out = store.open_output_stream(self.place)
         self.width, self.keys, self.sizes = width, [], []
 
@@ -127,8 +139,9 @@ class Shard:
     """Keyed access to the ids of one shard; only the index is held in memory."""
 
     def __init__(self, path: str):
-        store, place = fs.FileSystem.from_uri(path)
+        store, place = open_store(path)
         self.file = store.open_input_file(place)
+        self.piece_start, self.piece = 0, b""
         end = self.file.size() - FOOTER.size
         magic, self.width, ids, level_bytes, levels, distinct, records = FOOTER.unpack(
             self.file.read_at(FOOTER.size, end))
@@ -159,9 +172,16 @@ class Shard:
         return [range(int(e["first"]), int(e["first"]) + int(e["count"])) if h else range(0)
                 for e, h in zip(entry, held, strict=True)]
 
-    def read(self, record: int) -> np.ndarray:
-        start, end = self.offsets[record:record + 2] * self.width
-        return np.frombuffer(self.file.read_at(int(end - start), int(start)), f"<u{self.width}")
+    def read(self, record: int, ahead: int = 0) -> np.ndarray:
+        """Ids of a record. With ``ahead``, at least so many bytes are fetched and kept for the next
+        records, so reading a shard in order takes one request per piece."""
+        start, end = (int(x) for x in self.offsets[record:record + 2] * self.width)
+        if not self.piece_start <= start <= end <= self.piece_start + len(self.piece):
+            rest = int(self.offsets[-1]) * self.width - start
+            self.piece_start = start
+            self.piece = self.file.read_at(max(end - start, min(ahead, rest)), start)
+        at = start - self.piece_start
+        return np.frombuffer(self.piece, f"<u{self.width}", (end - start) // self.width, at)
 
     def get(self, key: int) -> list[np.ndarray]:
         """Ids of the documents with this key, in stored order."""
@@ -254,7 +274,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
             for chunk in chunks(batch.column("text").to_pylist()):
                 if writer is None:
                     path = f"{folder}/shards/{uuid.uuid4().hex}.ids"
-                    store, place = fs.FileSystem.from_uri(f"{folder}/shards")
+                    store, place = open_store(f"{folder}/shards")
                     store.create_dir(place, recursive=True)
                     writer = ShardWriter(path, encode.width)
                 for ids in encode.encode(chunk):
@@ -292,7 +312,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             rows = [(key, start + int(shard.offsets[r]), ids.size,
                      zlib.crc32(ids.astype("<u4").tobytes()))
                     for key, held in zip(keys, shard.records(keys), strict=True)
-                    for r in held for ids in [shard.read(r)]]
+                    for r in held for ids in [shard.read(r, PIECE_BYTES)]]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return shards.repartition(max(1, manifest.count())).mapInPandas(

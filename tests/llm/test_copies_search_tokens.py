@@ -169,6 +169,11 @@ def test_token_store_round_trip(spark, tmp_path):
     for key, text in texts.items():
         assert plain.encode(text or "", add_special_tokens=False).ids + [2] in held[key]
     assert len(held[5]) == 2 and not held[4] and not held[10 ** 12]
+    shard = token_store.Shard(manifest[0]["path"])
+    single = [shard.read(r).tolist() for r in range(len(shard.keys))]
+    for ahead in (1, 7, 10 ** 6):
+        shard = token_store.Shard(manifest[0]["path"])
+        assert [shard.read(r, ahead).tolist() for r in range(len(shard.keys))] == single
 
 
 def test_perfect_hash_is_minimal():
