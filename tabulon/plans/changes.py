@@ -99,9 +99,8 @@ class Snapshot:
         keep = F.col(BUCKET).isin(touched)
         return merged(base.where(keep), delta.where(keep), self.key).drop(BUCKET)
 
-    def commit(self, delta: DataFrame, accepted: DataFrame,
-               also: dict[str, str] | None = None) -> None:
-        """Stores the state after ``accepted``, together with new folders of other tables."""
+    def prepare(self, delta: DataFrame, accepted: DataFrame) -> dict[str, str]:
+        """Writes the state after ``accepted`` to new folders, which no reader sees before ``publish``."""
         accepted = accepted.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
         base = self.spark.table(self.name)
         folders = {self.delta_name: self._write(self.delta_name,
@@ -110,12 +109,22 @@ class Snapshot:
         if new_delta.count() > self.compact_share * max(base.count(), 1):
             folders = {self.name: self._write(self.name, merged(base, new_delta, self.key), True),
                        self.delta_name: self._write(self.delta_name, empty_like(new_delta), False)}
-        self.publish(folders | (also or {}))
+        return folders
+
+    def commit(self, delta: DataFrame, accepted: DataFrame,
+               also: dict[str, str] | None = None) -> None:
+        """Stores the state after ``accepted``, together with new folders of other tables."""
+        self.publish(self.prepare(delta, accepted) | (also or {}))
 
     def visible(self) -> DataFrame:
         return visible(merged(self.spark.table(self.name), self.spark.table(self.delta_name), self.key),
                        self.value_cols, self.key)
 
+    def rows_in(self, record: dict[str, str]) -> DataFrame:
+        """The rows that a reader sees in the folders that ``record`` names."""
+        base, delta = (self.spark.read.parquet(record[view]) for view in (self.name, self.delta_name))
+        return visible(merged(base, delta, self.key), self.value_cols, self.key)
+
     def apply(self, source: DataFrame, changes: DataFrame, change_key: str) -> Advance:
         """Applies ``changes``; returns the accepted, leaving and entering rows."""
         base, delta = self.open(source)

@@ -108,8 +108,84 @@ FROM m JOIN v ON (valid_from IS NULL OR valid_from < month + INTERVAL 1 MONTH)
 GROUP BY 1, 2
 """
 
+def turnover(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """Who joined, left or changed the folded department in every month that the changes span.
+
+    Only the states at a month's start and end count. A version that is valid at month ends is a stay of
+    its person in a department. Where a stay begins as another ends, the person moved, or nothing happened
+    if the department is the same. Persons are summed to a row per department and month before months without
+    moves are filled in. Ids are unique in the staff table that the history starts with.
+    """
+    month = F.trunc(utc_date(F.col("changed_at")), "month")
+    first, last = (F.lit(day).cast("date") for day in changes.agg(F.min(month), F.max(month)).first())
+    # The staff before all changes counts as a month of its own.
+    before = F.add_months(first, -1)
+    stays = history.select(
+        "id", F.struct(fold_key(F.col("department")).alias("key")).alias("at"),
+        F.coalesce(F.trunc(utc_date(F.col("valid_from")), "month"), before).alias("since"),
+        F.trunc(utc_date(F.col("valid_to")), "month").alias("until")).where("until IS NULL OR since < until")
+    borders = stays.select("id", F.col("since").alias("month"), F.col("at").alias("to")).unionByName(
+        stays.where("until IS NOT NULL").select("id", F.col("until").alias("month"), F.col("at").alias("away")),
+        allowMissingColumns=True).groupBy("id", "month").agg(F.max("to").alias("to"), F.max("away").alias("away"))
+
+    flows = ["joiners", "leavers", "moved_in", "moved_out"]
+
+    def moves(side: str, other: str, alone: str, moved: str) -> DataFrame:
+        kind = F.when(F.col(other).isNull(), alone).otherwise(moved)
+        return borders.where(F.col(side).isNotNull() & ~F.col(side).eqNullSafe(F.col(other))).select(
+            F.col(f"{side}.key").alias("department_key"), "month",
+            *[(kind == flow).cast("int").alias(flow) for flow in flows])
+
+    by_month = Window.partitionBy("department_key").orderBy("month")
+    net = F.col("joiners") + F.col("moved_in") - F.col("leavers") - F.col("moved_out")
+    held = moves("to", "away", "joiners", "moved_in").unionByName(
+        moves("away", "to", "leavers", "moved_out")).groupBy("department_key", "month").agg(
+        *[F.sum(flow).alias(flow) for flow in flows]).select(
+        "*", F.sum(net).over(by_month).alias("headcount_end"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last).alias("until"))
+    now = F.col("at") == F.col("month")
+    return held.select("*", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("at")).where(
+        F.col("at") >= first).select(
+        F.last_day("at").alias("month_end"), "department_key",
+        (F.col("headcount_end") - F.when(now, net).otherwise(0)).alias("headcount_start"),
+        *[F.when(now, F.col(flow)).otherwise(0).alias(flow) for flow in flows], "headcount_end").where(
+        "headcount_start > 0 OR headcount_end > 0")
+
+
+def staff_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Joiners, leavers and moves per department and month of the staff change feed."""
+    changes = read_table(spark, root, "people_changes")
+    return turnover(versions(people(spark, root), changes), changes)
+
+
+_FOLDED_DEPARTMENT = "lower(regexp_replace(department, '^\\s+|\\s+$', '', 'g'))"
+
+STAFF_TURNOVER_SQL = _HISTORY_SQL + f""",
+     m AS (SELECT UNNEST(generate_series(date_trunc('month', MIN(changed_at)),
+                         date_trunc('month', MAX(changed_at)), INTERVAL 1 MONTH)) AS month FROM c),
+     e AS (SELECT month, id, {_FOLDED_DEPARTMENT} AS k
+           FROM m JOIN v ON (valid_from IS NULL OR valid_from < month + INTERVAL 1 MONTH)
+                        AND (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH)),
+     s AS (SELECT month + INTERVAL 1 MONTH AS month, id, k FROM e WHERE month < (SELECT MAX(month) FROM m)
+           UNION ALL
+           SELECT (SELECT MIN(month) FROM m), id, {_FOLDED_DEPARTMENT} FROM people_big),
+     b AS (SELECT COALESCE(s.month, e.month) AS month, s.id IS NOT NULL AS was, e.id IS NOT NULL AS now,
+                  s.k AS old, e.k AS new, s.k IS DISTINCT FROM e.k AS other
+           FROM s FULL JOIN e ON s.month = e.month AND s.id = e.id),
+     d AS (SELECT month, old AS k, 1 AS before, 0 AS came, NOT now AS gone, 0 AS moved_in,
+                  now AND other AS moved_out, 0 AS after FROM b WHERE was
+           UNION ALL
+           SELECT month, new, 0, NOT was, 0, was AND other, 0, 1 FROM b WHERE now)
+SELECT last_day(month) AS month_end, k AS department_key, CAST(SUM(before) AS BIGINT) AS headcount_start,
+       CAST(SUM(came) AS BIGINT) AS joiners, CAST(SUM(gone) AS BIGINT) AS leavers,
+       CAST(SUM(moved_in) AS BIGINT) AS moved_in, CAST(SUM(moved_out) AS BIGINT) AS moved_out,
+       CAST(SUM(after) AS BIGINT) AS headcount_end
+FROM d WHERE month IS NOT NULL GROUP BY 1, 2
+"""
+
 # Jobs of this module that need only the folder of stored tables.
 JOBS = [
     "people_history",
     "monthly_headcount",
+    "staff_turnover",
 ]

@@ -7,9 +7,10 @@ import pytest
 from tabulon.plans import changes as c
 from tabulon.plans import compare, customers
 from tabulon.plans import feeds as f
-from tabulon.plans import history
+from tabulon.plans import history, nightly
 from tabulon.plans import ingest as i
 from tabulon.plans import orders as o
+from tabulon.plans import pay
 from tabulon.plans import people as p
 from tabulon.plans import quality as q
 from tabulon.plans import standard
@@ -78,6 +79,9 @@ CASES = [
     (customers.categories_bought_together, customers.CATEGORIES_BOUGHT_TOGETHER_SQL, False),
     (history.people_history, history.PEOPLE_HISTORY_SQL, False),
     (history.monthly_headcount, history.MONTHLY_HEADCOUNT_SQL, False),
+    (history.staff_turnover, history.STAFF_TURNOVER_SQL, False),
+    (pay.pay_report, pay.PAY_REPORT_SQL, False),
+    (nightly.orders_nightly_refresh, nightly.ORDERS_NIGHTLY_REFRESH_SQL, False),
     (standard.orders_standardized, standard.ORDERS_STANDARDIZED_SQL, False),
     (standard.join_key_profile, standard.JOIN_KEY_PROFILE_SQL, False),
 ]
