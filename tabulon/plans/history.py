@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_key
@@ -124,22 +124,25 @@ def turnover(history: DataFrame, changes: DataFrame) -> DataFrame:
         "id", F.struct(fold_key(F.col("department")).alias("key")).alias("at"),
         F.coalesce(F.trunc(utc_date(F.col("valid_from")), "month"), before).alias("since"),
         F.trunc(utc_date(F.col("valid_to")), "month").alias("until")).where("until IS NULL OR since < until")
-    borders = stays.select("id", F.col("since").alias("month"), F.col("at").alias("to")).unionByName(
-        stays.where("until IS NOT NULL").select("id", F.col("until").alias("month"), F.col("at").alias("away")),
-        allowMissingColumns=True).groupBy("id", "month").agg(F.max("to").alias("to"), F.max("away").alias("away"))
+    nowhere = F.lit(None).cast("struct<key:string>")
+    borders = stays.select("id", F.inline(F.array_compact(F.array(
+        F.struct(F.col("since").alias("month"), F.col("at").alias("to"), nowhere.alias("away")),
+        F.when(F.col("until").isNotNull(), F.struct(F.col("until").alias("month"), nowhere.alias("to"),
+                                                    F.col("at").alias("away"))))))).groupBy("id", "month").agg(
+        F.max("to").alias("to"), F.max("away").alias("away"))
 
     flows = ["joiners", "leavers", "moved_in", "moved_out"]
 
-    def moves(side: str, other: str, alone: str, moved: str) -> DataFrame:
+    def move(side: str, other: str, alone: str, moved: str) -> Column:
         kind = F.when(F.col(other).isNull(), alone).otherwise(moved)
-        return borders.where(F.col(side).isNotNull() & ~F.col(side).eqNullSafe(F.col(other))).select(
-            F.col(f"{side}.key").alias("department_key"), "month",
-            *[(kind == flow).cast("int").alias(flow) for flow in flows])
+        return F.when(F.col(side).isNotNull(), F.struct(
+            F.col(f"{side}.key").alias("department_key"), *[(kind == flow).cast("int").alias(flow) for flow in flows]))
 
+    moves = borders.where(~F.col("to").eqNullSafe(F.col("away"))).select("month", F.inline(F.array_compact(F.array(
+        move("to", "away", "joiners", "moved_in"), move("away", "to", "leavers", "moved_out")))))
     by_month = Window.partitionBy("department_key").orderBy("month")
     net = F.col("joiners") + F.col("moved_in") - F.col("leavers") - F.col("moved_out")
-    held = moves("to", "away", "joiners", "moved_in").unionByName(
-        moves("away", "to", "leavers", "moved_out")).groupBy("department_key", "month").agg(
+    held = moves.groupBy("department_key", "month").agg(
         *[F.sum(flow).alias(flow) for flow in flows]).select(
         "*", F.sum(net).over(by_month).alias("headcount_end"),
         F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last).alias("until"))
