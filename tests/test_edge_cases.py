@@ -172,6 +172,25 @@ def test_day_windows_close_days_by_lateness(spark, tmp_path):
     assert got == [("2024-03-01", 2, "5.00")]
 
 
+def test_day_windows_keep_one_state_store_per_core(spark, tmp_path):
+    from tabulon.streaming.windows import stream_daily_revenue
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # One made-up order line.
+    (landing / "f1.csv").write_text(
+        "file_name,line_no,received_at,customer_name,product_category,quantity,price_per_unit,order_date,country\n"
+        "f1,2,2024-03-01T10:00:00.000000Z,A,Books,2,1.50,2024-03-01,Peru\n", encoding="utf-8")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    try:
+        stream_daily_revenue(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [d for d in (tmp_path / "ck" / "state" / "0").iterdir() if d.name.isdigit()]
+    assert len(stores) == cores
+
+
 def test_top_rows_by_key_matches_single_pass(spark):
     from tabulon.operators.topk import top_rows_by_key
     df = spark.createDataFrame([(i, (i * 7) % 11 if i % 5 else None) for i in range(1, 60)],
