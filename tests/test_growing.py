@@ -7,6 +7,7 @@ import os
 import uuid
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabulon.sources import warehouse
@@ -79,6 +80,20 @@ def test_a_batch_stores_only_the_customers_it_touched(spark, tmp_path):
     assert sorted(spark.read.parquet(f).count() for _, f in stored._parts(table)) == [0, 1, 50]
 
 
+def parts_of(root, table):
+    """Number of Parquet files in every part of a table that has rows."""
+    return [len(files) for part in (root / table).iterdir() if (files := [
+        f for f in part.glob("*.parquet") if pq.read_metadata(f).num_rows])]
+
+
+def test_a_small_order_batch_is_stored_by_one_task(spark, tmp_path):
+    table = name_for("orders")
+    land(tmp_path / "landing", "a.csv", ORDER_HEADER, [order("f1", i) for i in range(50)], 0)
+    ingest.ingest_order_files(spark, str(tmp_path / "landing"), table, name_for("bad"), str(tmp_path / "t"),
+                              str(tmp_path / "ck"))
+    assert parts_of(tmp_path / "t", table) == [1]
+
+
 def test_staff_files_out_of_order_are_reported(spark, tmp_path):
     landing, table, bad = tmp_path / "landing", name_for("staff"), name_for("staff_bad")
 
