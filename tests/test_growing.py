@@ -94,6 +94,16 @@ def test_a_small_order_batch_is_stored_by_one_task(spark, tmp_path):
     assert parts_of(tmp_path / "t", table) == [1]
 
 
+def test_a_small_staff_batch_is_numbered_by_one_task(spark, tmp_path):
+    table = name_for("staff")
+    land(tmp_path / "landing", "a.csv", STAFF_HEADER,
+         [f"f1,{i},Ann,Lee,Female,Sales,10,Peru" for i in range(50)], 0)
+    got = ingest.ingest_people_files(spark, str(tmp_path / "landing"), table, name_for("bad"),
+                                     str(tmp_path / "t"), str(tmp_path / "ck"))
+    assert sorted((r.id, r.line_no) for r in got.collect()) == [(i + 1, i) for i in range(50)]
+    assert parts_of(tmp_path / "t", table) == [1]
+
+
 def test_staff_files_out_of_order_are_reported(spark, tmp_path):
     landing, table, bad = tmp_path / "landing", name_for("staff"), name_for("staff_bad")
 
