@@ -134,6 +134,15 @@ def test_parts_are_merged_and_totals_stay(spark, tmp_path):
     assert got == {"all": sum(range(batches)), **{f"k{i}": 1 for i in range(batches)}}
 
 
+def test_the_parts_of_a_table_are_read_as_one_source(spark, tmp_path):
+    name = name_for("numbers")
+    tables = GrowingTables(spark, str(tmp_path), {name: Growing("n BIGINT")})
+    for i in range(3):
+        tables.add({name: spark.range(i, i + 1).toDF("n")})
+    assert sorted(r.n for r in spark.table(name).collect()) == [0, 1, 2]
+    assert spark.sql(f"SHOW CREATE TABLE {name}").first()[0].count("parquet.") == 1
+
+
 def test_the_log_lists_only_its_newest_group(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tabulon.sources.commits.GROUP", 2)
     log = CommitLog(spark, str(tmp_path))
