@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from tabulon.sources import warehouse
 from tabulon.sources.commits import CommitLog
@@ -104,6 +105,19 @@ def test_a_small_staff_batch_is_numbered_by_one_task(spark, tmp_path):
     assert parts_of(tmp_path / "t", table) == [1]
 
 
+def test_tasks_of_a_batch_follow_its_lines(spark):
+    lines = spark.createDataFrame([("f1", 2, ("p1",)), ("f1", 2, ("p1",)), ("f1", 3, ("p2",)), ("f2", 2, ("p1",))],
+                                  "file_name string, line_no long, _arrival struct<file_path: string>")
+
+    def taken(*counts):
+        files = [Row(file_name=f"f{i}", _path="p1", lines=n) for i, n in enumerate(counts, 1)]
+        return ingest.new_lines(lines, files)
+
+    assert sorted(tuple(r) for r in taken(3, 1).collect()) == [("f1", 2), ("f2", 2)]
+    assert taken(3, 1).rdd.getNumPartitions() == 1
+    assert taken(2 * ingest.TASK_LINES, 1).rdd.getNumPartitions() == 3
+
+
 def test_staff_files_out_of_order_are_reported(spark, tmp_path):
     landing, table, bad = tmp_path / "landing", name_for("staff"), name_for("staff_bad")
 
