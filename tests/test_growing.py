@@ -157,6 +157,18 @@ def test_the_parts_of_a_table_are_read_as_one_source(spark, tmp_path):
     assert spark.sql(f"SHOW CREATE TABLE {name}").first()[0].count("parquet.") == 1
 
 
+def test_the_newest_record_is_read_in_one_job(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    log.commit({"n": "1"})
+    group = name_for("reading")
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        assert log.latest() == {"n": "1"}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+
+
 def test_the_log_lists_only_its_newest_group(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tabulon.sources.commits.GROUP", 2)
     log = CommitLog(spark, str(tmp_path))
