@@ -90,6 +90,14 @@ def test_strict_load_keeps_null_and_minus(spark, tmp_path):
     assert rows[1].salary == -5 and rows[1].country is None
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("tabulon.sources.csv.FILE_ROWS", 10)
+    folder = fresh_dir(spark, "csv_small_files")
+    back = csv_round_trip(spark, spark.range(35).coalesce(1), folder)
+    assert sorted(r.id for r in back.collect()) == list(range(35))
+    assert len(back.inputFiles()) == 4
+
+
 def test_dense_number_ignores_partitioning(spark):
     rows = [("f2", 3), ("f1", 2), ("f1", 2), ("f2", 2), ("f1", 10), ("f10", 1)]
     df = spark.createDataFrame(rows * 50, "file_name string, line_no long").repartition(7)
