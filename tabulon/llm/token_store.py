@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -36,12 +38,12 @@ FOOTER = struct.Struct("<4sBQQQQQ")
 #: Hash slots per key that is still to be placed.
 ROOM = 2
 #: Encoded words that one process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
 LATIN_END = "\u0250"
-_STOPS = (".", ",")
 _WORD_START = re.compile(r" (?<=\S )")
+_WIDE_GAP = re.compile(r"\s ")
 
 
 class PerfectHash:
@@ -213,10 +215,10 @@ class WordEncoder:
     def learn(self, new: set[str]) -> None:
         """Remember the ids of words, each standing after a space.
 
-        Marks after a Latin letter are pieces of their own, so a word followed by full stops or
-        commas is put together from known parts.
+        Marks after a Latin letter are pieces of their own, so a word followed by marks is put
+        together from known parts.
         """
-        ended = {w: core for w in new if w[-1:] in _STOPS and (core := w.rstrip(".,"))
+        ended = {w: core for w in new if (core := w.rstrip(string.punctuation)) and core != w
                  and core[-1].isalpha() and core[-1] < LATIN_END}
         if ended:
             self.learn(set(ended.values()).difference(self.known))
@@ -238,17 +240,29 @@ class WordEncoder:
             [" " + word for word in others])), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [_WORD_START.split(text) for text in texts]
+        """The ids of each text. Each different word of the texts is looked up once."""
+        split = [_WORD_START.split(text) if _WIDE_GAP.search(text) else text.split(" ") for text in texts]
         heads = [words.pop(0) for words in split]
         for known in (self.known, self.first):
             if len(known) > REMEMBERED:
                 known.clear()
         unseen = list(set(heads).difference(self.first))
         self.first.update(zip(unseen, (ids.tobytes() for ids in self.ids(unseen)), strict=True))
-        self.learn(set().union(*split).difference(self.known))
-        known = self.known.__getitem__
-        return [np.frombuffer(self.first[head] + b"".join(map(known, words)), f"<u{self.width}")
-                for head, words in zip(heads, split, strict=True)]
+        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        which = words.indices.to_numpy()
+        found = list(map(self.known.get, different))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self.learn({different[i] for i in new})
+        for i in new:
+            found[i] = self.known[different[i]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.width
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])
+        ids = np.frombuffer(b"".join(found), f"<u{self.width}")[places]
+        cuts = ends[np.cumsum([0, *map(len, split)])].tolist()
+        return [np.concatenate([np.frombuffer(self.first[head], ids.dtype), ids[start:end]])
+                for head, start, end in zip(heads, cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=2)

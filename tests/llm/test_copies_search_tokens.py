@@ -176,6 +176,31 @@ def test_token_store_round_trip(spark, tmp_path):
         assert [shard.read(r, ahead).tolist() for r in range(len(shard.keys))] == single
 
 
+def test_word_encoder_equals_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    encoder = token_store.WordEncoder(plain.to_str())
+    rng = np.random.default_rng(5)
+    parts = ["the", " ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "!!", "###", "'s", "'", "_", "été", "中文", "12", "²",
+             ",&&&", "The", "<|endoftext|>", "\r\n", "e\u0301"]
+    texts = ["", " ", "one", *["".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(3000)]]
+    for some in (texts[:10], texts, texts[::-1]):
+        found = encoder.encode(some)
+        assert [ids.tolist() for ids in found] == [
+            x.ids for x in plain.encode_batch(some, add_special_tokens=False)]
+
+
+def test_word_encoder_knows_words_before_marks(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_store.WordEncoder(f.read())
+    encoder.encode(["so yesterday was colder"])
+    encoded, ids = [], encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda texts: encoded.extend(texts) or ids(texts))
+    encoder.encode(["so yesterday!! was### colder%,"])
+    assert sorted(encoded) == ["!!", "###", "%,"]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(2).integers(-2 ** 62, 2 ** 62, 5000)
     slots = token_store.PerfectHash.build(keys).slots(keys)
