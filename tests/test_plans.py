@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tabulon.plans import estimates, feeds, models, orders, people, quality
+from tabulon.plans import estimates, feeds, models, orders, people, quality, standard
 
 LAZY_JOBS = [
     people.people_count, people.people_preview, people.dept_avg_salary, people.dept_avg_salary_desc,
@@ -80,3 +80,14 @@ def test_scans_read_only_needed_columns(spark, root):
 def test_whole_row_top_k_fetches_rows_by_pushed_key_filter(spark, root, job):
     plan = plan_of(job(spark, root))
     assert re.search(r"PushedFilters: \[[^\]]*(In\(id|EqualTo\(id)", plan), plan
+
+
+def test_key_profile_counts_larger_tables_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(standard, "PIECE_ROWS", 20)
+    rows = spark.range(1000).selectExpr("id", "IF(id % 10 = 0, NULL, 'hot') AS word")
+    profile = standard.key_profile(rows, "t")
+    assert sorted(tuple(r) for r in profile.collect()) == [
+        ("t", "id", 1000, 0, 1000, 1, "0", 1000), ("t", "word", 1000, 100, 1, 900, "hot", 810_000)]
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(column_name#\d+, value#\d+, 50\)", plan)
+    assert re.search(r"hashpartitioning\(_piece#\d+, 50\)", plan)
