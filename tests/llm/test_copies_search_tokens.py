@@ -201,6 +201,21 @@ def test_word_encoder_knows_words_before_marks(monkeypatch):
     assert sorted(encoded) == ["!!", "###", "%,"]
 
 
+def test_word_encoder_forgets_long_words(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED", 3000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = token_store.WordEncoder(f.read())
+    plain = Tokenizer.from_file(path)
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("aeinrst"), 1000)) for _ in range(20)]
+    for word, before in zip(words, ["so", *words], strict=False):
+        text = f"so {word}!! and {before}, {word}"
+        assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        held = [*encoder.known, *encoder.older, *encoder.first]
+        assert sum(map(len, held)) < 11_000
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(2).integers(-2 ** 62, 2 ** 62, 5000)
     slots = token_store.PerfectHash.build(keys).slots(keys)
