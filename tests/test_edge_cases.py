@@ -11,7 +11,7 @@ from tabulon.functions.rounding import mean_rounded
 from tabulon.operators.changes import winning_changes
 from tabulon.operators.duplicates import copy_groups, copy_members, keep_first_copy, key_violations
 from tabulon.operators.grouping import mean_of_means
-from tabulon.operators.pairs import pair_count, pair_count_by_join, pairs_per_key
+from tabulon.operators.pairs import BANDS, blocks_to_join, pair_count, pair_count_by_join, pairs_per_key
 from tabulon.operators.snapshots import advance, as_state, visible
 from tabulon.operators.topk import top_per_group, top_rows
 
@@ -38,6 +38,13 @@ def test_salted_join_counts_every_pair_once(spark):
     assert pair_count_by_join(df, "country", "id", block_rows=50).first()[0] == want
 
 
+def test_join_copies_a_row_a_bounded_number_of_times(spark):
+    df = spark.createDataFrame([(i if i % 3 else None, "hot") for i in range(600)], "id long, country string")
+    for side, ids in zip(blocks_to_join(df, "country", "id", block_rows=2), ("_left", "_right"), strict=True):
+        assert side.agg(F.sum(F.size(ids))).first()[0] == 600 * BANDS
+    assert pair_count_by_join(df, "country", "id", block_rows=2).first()[0] == 600 * 600
+
+
 def test_pair_count_beyond_32_bits(spark):
     df = spark.range(50_000).withColumn("country", F.lit("x"))
     assert pair_count(df, ["country"]).first()[0] == 2_500_000_000
