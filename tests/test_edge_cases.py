@@ -11,7 +11,8 @@ from tabulon.functions.rounding import mean_rounded
 from tabulon.operators.changes import winning_changes
 from tabulon.operators.duplicates import copy_groups, copy_members, keep_first_copy, key_violations
 from tabulon.operators.grouping import mean_of_means
-from tabulon.operators.pairs import BANDS, blocks_to_join, pair_count, pair_count_by_join, pairs_per_key
+from tabulon.operators.pairs import (BANDS, blocks_to_join, join_blocks, pair_count, pair_count_by_join,
+                                     pairs_per_key)
 from tabulon.operators.snapshots import advance, as_state, visible
 from tabulon.operators.topk import top_per_group, top_rows
 
@@ -45,6 +46,16 @@ def test_join_copies_a_row_a_bounded_number_of_times(spark):
     assert pair_count_by_join(df, "country", "id", block_rows=2).first()[0] == 600 * 600
 
 
+def test_pairs_of_a_hot_key_spread_over_all_tasks(spark):
+    # The blocks are a few kilobytes, so tasks sized by bytes would leave all pairs to one of them.
+    df = spark.createDataFrame([(i, "hot") for i in range(1600)], "id long, country string")
+    joined = join_blocks(*blocks_to_join(df, "country", "id", block_rows=100), "country")
+    pairs = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.size("_left") * F.size("_right")).alias("n")).collect()
+    assert len(pairs) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r.n for r in pairs) == 1600 * 1600
+    assert max(r.n for r in pairs) < 1600 * 1600 / 4
+
+
 def test_pair_count_beyond_32_bits(spark):
     df = spark.range(50_000).withColumn("country", F.lit("x"))
     assert pair_count(df, ["country"]).first()[0] == 2_500_000_000
