@@ -56,6 +56,13 @@ def test_pairs_of_a_hot_key_spread_over_all_tasks(spark):
     assert max(r.n for r in pairs) < 1600 * 1600 / 4
 
 
+def test_rows_of_a_hot_key_are_packed_where_they_lie(spark):
+    df = spark.createDataFrame([(i, "hot") for i in range(1600)], "id long, country string").hint("merge")
+    for side in blocks_to_join(df, "country", "id", block_rows=100):
+        plan = side._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pair_count_beyond_32_bits(spark):
     df = spark.range(50_000).withColumn("country", F.lit("x"))
     assert pair_count(df, ["country"]).first()[0] == 2_500_000_000
